@@ -121,8 +121,8 @@ def exact_mean_sql(column: str, places: int) -> str:
     )
 
 
-FACT_PRICE_OBSERVATIONS_SQL = with_staging(
-    """
+# DuckDB SELECT over ``staging`` giving the fact rows.
+FACT_SELECT_SQL = """
 SELECT origin, destination, origin || '-' || destination AS route, price, currency,
        depart_date, stops, stops = 0 AS is_nonstop, found_at, is_daily_aggregate,
        first_seen_pull_date,
@@ -131,10 +131,11 @@ SELECT origin, destination, origin || '-' || destination AS route, price, curren
 FROM staging
 WHERE depart_date >= CAST(found_at AS DATE)
 """
-)
 
-ROUTE_DAILY_SUMMARY_SQL = with_staging(
-    f"""
+FACT_PRICE_OBSERVATIONS_SQL = with_staging(FACT_SELECT_SQL)
+
+# DuckDB SELECT over ``staging`` giving the daily summary rows.
+DAILY_SUMMARY_SELECT_SQL = f"""
 SELECT origin, destination, origin || '-' || destination AS route,
        first_seen_pull_date AS pull_date,
        count(*) AS observations,
@@ -147,7 +148,8 @@ SELECT origin, destination, origin || '-' || destination AS route,
 FROM staging
 GROUP BY origin, destination, first_seen_pull_date
 """
-)
+
+ROUTE_DAILY_SUMMARY_SQL = with_staging(DAILY_SUMMARY_SELECT_SQL)
 
 ROUTE_SUMMARY_SQL = f"""
 SELECT origin_requested AS origin, destination_requested AS dest,
