@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import duckdb
@@ -65,11 +66,28 @@ def close(a, b) -> bool:
     return a == b
 
 
-def assert_same(df, sql: str, tables_dir: str, ordered: bool = False) -> int:
-    """Assert the Spark DataFrame and DuckDB statement give the same multiset of rows."""
+def _json_norm(cols, rows, json_columns):
+    idx = [cols.index(c) for c in json_columns]
+    out = []
+    for r in rows:
+        r = list(r)
+        for i in idx:
+            if r[i] is not None:
+                r[i] = json.dumps(json.loads(r[i]), sort_keys=True, ensure_ascii=False)
+        out.append(tuple(r))
+    return out
+
+
+def assert_same(df, sql: str, tables_dir: str, ordered: bool = False, json_columns=()) -> int:
+    """Assert the Spark DataFrame and DuckDB statement give the same multiset of rows.
+
+    ``json_columns`` hold JSON text and are compared as parsed values.
+    """
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duckdb_rows(sql, tables_dir)
     assert s_cols == d_cols, (s_cols, d_cols)
+    s_rows = _json_norm(s_cols, s_rows, json_columns)
+    d_rows = _json_norm(d_cols, d_rows, json_columns)
     s = [tuple(_norm(v) for v in r) for r in s_rows]
     d = [tuple(_norm(v) for v in r) for r in d_rows]
     assert len(s) == len(d), f"row count {len(s)} vs {len(d)}"
