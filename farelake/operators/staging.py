@@ -168,7 +168,7 @@ def bronze_cast_failures(bronze: DataFrame) -> DataFrame:
 
 # DuckDB statement over the raw ``bronze_fares`` table giving the same
 # staging rows, used to test the Spark plan.
-STAGE_OBSERVATIONS_SQL = r"""
+_STAGE_TEMPLATE = r"""
 WITH typed AS (
     SELECT origin_requested AS origin,
            destination_requested AS destination,
@@ -189,7 +189,7 @@ WITH typed AS (
            raw_json,
            depart_date AS depart_text, return_date AS return_text,
            found_at AS found_text, pulled_at_utc AS pulled_text
-    FROM bronze_fares
+    FROM {source}
 ),
 kept AS (
     SELECT * FROM typed
@@ -214,6 +214,14 @@ SELECT origin, destination, price, currency, depart_date, return_date, stops,
 FROM ranked WHERE rn = 1
 """
 
+
+def stage_observations_sql(source: str = "bronze_fares") -> str:
+    """The staging statement over any relation with the bronze columns."""
+    return _STAGE_TEMPLATE.replace("{source}", source)
+
+
+STAGE_OBSERVATIONS_SQL = stage_observations_sql()
+
 # Quarantined bronze rows, one per failing column.
 BRONZE_CAST_FAILURES_SQL = r"""
 WITH checks AS (
@@ -236,9 +244,13 @@ FROM flat WHERE f.bad
 """
 
 
-def with_staging(sql_body: str) -> str:
-    """Prefix a DuckDB statement that reads ``staging`` with the staging CTE."""
-    return f"WITH staging AS ({STAGE_OBSERVATIONS_SQL})\n{sql_body}"
+def with_staging(sql_body: str, source: str = "bronze_fares", prelude: str = "") -> str:
+    """Prefix a DuckDB statement that reads ``staging`` with the staging CTE.
+
+    ``prelude`` holds CTEs defined before staging, such as ``source``.
+    """
+    head = f"WITH {prelude},\n" if prelude else "WITH "
+    return f"{head}staging AS ({stage_observations_sql(source)})\n{sql_body}"
 
 
 def stage_observations_from_tables(spark, tables_dir: str):

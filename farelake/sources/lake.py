@@ -59,24 +59,6 @@ def empty_days(spark: SparkSession, root: str, pull_dates: Iterable[str]) -> Non
         empty.coalesce(1).write.mode("overwrite").parquet(day_path(root, d))
 
 
-def replace_days(
-    spark: SparkSession, bronze: DataFrame, root: str, pull_dates: Iterable[str]
-) -> None:
-    """Make the lake hold exactly ``bronze``'s rows for each listed pull day."""
-    wanted = sorted(set(pull_dates))
-    if not wanted:
-        return
-    present = {
-        r["pull_date"]
-        for r in bronze.select("pull_date").distinct().collect()  # one row per day
-    }
-    if present - set(wanted):
-        raise ValueError(f"rows for unlisted pull days: {sorted(present - set(wanted))}")
-    if present:
-        write_bronze(bronze, root)
-    empty_days(spark, root, [d for d in wanted if d not in present])
-
-
 def write_manifests(manifests: DataFrame, root: str) -> None:
     """Write one JSON manifest per pull day; a later write replaces that day's record."""
     (
@@ -119,3 +101,13 @@ def distinct_days(df: DataFrame, column: str = "pull_date") -> list[str]:
     return sorted(
         r[0] for r in df.select(F.col(column)).distinct().collect() if r[0] is not None
     )
+
+
+def write_bronze_lake_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the stored bronze table as a lake partitioned by pull day and read it back whole."""
+    from farelake.sources.tables import bronze_fares
+    from farelake.sources.workspace import fresh_dir
+
+    root = fresh_dir(spark, "lake")
+    write_bronze(bronze_fares(spark, tables_dir), root)
+    return read_bronze(spark, root)
