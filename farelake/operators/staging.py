@@ -117,12 +117,17 @@ def dedupe_first_seen(flagged: DataFrame, keep_raw_json: bool = True) -> DataFra
     )
 
 
+def stage_typed(typed: DataFrame, keep_raw_json: bool = True) -> DataFrame:
+    """Quarantine, flag and deduplicate rows produced by :func:`type_observations`."""
+    kept = typed.filter(~F.col("_quarantined")).drop("_quarantined")
+    if not keep_raw_json:
+        kept = kept.drop("raw_json")
+    return dedupe_first_seen(flag_daily_aggregates(kept), keep_raw_json=keep_raw_json)
+
+
 def stage_observations(bronze: DataFrame, keep_raw_json: bool = True) -> DataFrame:
     """Type, flag and deduplicate bronze into one row per observation."""
-    typed = type_observations(bronze).filter(~F.col("_quarantined")).drop("_quarantined")
-    if not keep_raw_json:
-        typed = typed.drop("raw_json")
-    return dedupe_first_seen(flag_daily_aggregates(typed), keep_raw_json=keep_raw_json)
+    return stage_typed(type_observations(bronze), keep_raw_json=keep_raw_json)
 
 
 def register_staging(staging: DataFrame, name: str = "stg_price_observations") -> str:
