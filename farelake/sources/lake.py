@@ -111,3 +111,13 @@ def write_bronze_lake_from_tables(spark: SparkSession, tables_dir: str) -> DataF
     root = fresh_dir(spark, "lake")
     write_bronze(bronze_fares(spark, tables_dir), root)
     return read_bronze(spark, root)
+
+
+def append_landed(responses: DataFrame, landing_dir: str, files: int | None = None) -> None:
+    """Append landed responses to the landing folder as new files."""
+    out = responses.repartition(files) if files else responses
+    out.write.mode("append").parquet(landing_dir)
+
+
+# Reading the lake back must give exactly the stored bronze rows.
+WRITE_BRONZE_LAKE_SQL = "SELECT * FROM bronze_fares"
