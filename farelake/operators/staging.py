@@ -78,13 +78,18 @@ def flag_daily_aggregates(typed: DataFrame) -> DataFrame:
 
 
 def dedupe_first_seen(flagged: DataFrame, keep_raw_json: bool = True) -> DataFrame:
-    """Keep the earliest-pulled row per observation key.
-
-    Ties within one pull date are broken by pull stamp, currency, return
-    date, distance and record text, so the result does not depend on how
-    the input is partitioned.
+    """Keep the earliest-pulled stageable row per observation key.
+
+    Quarantined rows rank after every stageable row of their key and are
+    dropped after the window, which removes them exactly as a filter before
+    it would while typing each text only once (a filter before the window
+    would be pushed below the projection and re-parse every text). Ties
+    within one pull date are broken by pull stamp, currency, return date,
+    distance and record text, so the result does not depend on how the
+    input is partitioned.
     """
     order = [
+        F.col("_quarantined").asc(),
         F.col("pull_date").asc_nulls_last(),
         F.col("pulled_at_utc").asc_nulls_last(),
         F.col("currency").asc_nulls_last(),
@@ -112,17 +117,16 @@ def dedupe_first_seen(flagged: DataFrame, keep_raw_json: bool = True) -> DataFra
         columns.append("raw_json")
     return (
         flagged.withColumn("_rn", F.row_number().over(w))
-        .filter(F.col("_rn") == 1)
+        .filter((F.col("_rn") == 1) & ~F.col("_quarantined"))
         .select(*columns)
     )
 
 
 def stage_typed(typed: DataFrame, keep_raw_json: bool = True) -> DataFrame:
     """Quarantine, flag and deduplicate rows produced by :func:`type_observations`."""
-    kept = typed.filter(~F.col("_quarantined")).drop("_quarantined")
     if not keep_raw_json:
-        kept = kept.drop("raw_json")
-    return dedupe_first_seen(flag_daily_aggregates(kept), keep_raw_json=keep_raw_json)
+        typed = typed.drop("raw_json")
+    return dedupe_first_seen(flag_daily_aggregates(typed), keep_raw_json=keep_raw_json)
 
 
 def stage_observations(bronze: DataFrame, keep_raw_json: bool = True) -> DataFrame:
