@@ -21,22 +21,58 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _char_is(t: Column, pos: int, ch: str) -> Column:
+    return F.substring(t, pos, 1) == F.lit(ch)
+
+
+def _digit_at(t: Column, pos: int) -> Column:
+    return F.substring(t, pos, 1).between(F.lit("0"), F.lit("9"))
+
+
+def _date_shape(t: Column) -> Column:
+    """Fixed-position test for ``DDDD-DD-DD`` at the start of ``t``.
+
+    Together with Spark's strict text-to-date cast (digits only in each
+    field, real calendar day) this accepts exactly the ``DATE_TEXT`` form
+    without running a regular expression per row; the first-character test
+    rules out the leading whitespace the cast would otherwise trim.
+    """
+    return _char_is(t, 5, "-") & _char_is(t, 8, "-") & _digit_at(t, 1)
+
+
 def parse_date(text) -> Column:
     """``YYYY-MM-DD`` naming a real calendar day as a date, else NULL."""
     t = _c(text)
-    return F.when(t.rlike(DATE_TEXT), F.try_to_date(t, "yyyy-MM-dd"))
+    shaped = (F.length(t) == 10) & _date_shape(t) & _digit_at(t, 10)
+    return F.when(shaped, t.try_cast("date"))
 
 
 def parse_timestamp(text, allow_offset: bool = False) -> Column:
     """``YYYY-MM-DDTHH:MM:SS[.fff]`` as a zone-less timestamp, else NULL.
 
     With ``allow_offset`` a trailing ``+HH:MM`` is accepted and dropped: the
-    wall-clock time is kept and no zone shift is applied.
+    wall-clock time is kept and no zone shift is applied. The common
+    whole-second form is recognised by fixed positions; only longer texts
+    (fractions, offsets) go through the regular expression.
     """
     t = _c(text)
-    pattern = OFFSET_TIMESTAMP_TEXT if allow_offset else TIMESTAMP_TEXT
-    clock = F.regexp_replace(t, r"\+[0-9]{2}:[0-9]{2}$", "") if allow_offset else t
-    return F.when(t.rlike(pattern), clock.try_cast("timestamp_ntz"))
+    n = F.length(t)
+    shaped = (
+        _date_shape(t) & _char_is(t, 11, "T") & _char_is(t, 14, ":") & _char_is(t, 17, ":")
+    )
+    if allow_offset:
+        clock = F.when(n == 25, F.substring(t, 1, 19)).otherwise(
+            F.regexp_replace(t, r"\+[0-9]{2}:[0-9]{2}$", "")
+        )
+        plain = (n == 19) | ((n == 25) & _char_is(t, 20, "+") & _char_is(t, 23, ":")
+                             & _digit_at(t, 21) & _digit_at(t, 22) & _digit_at(t, 24) & _digit_at(t, 25))
+        pattern = OFFSET_TIMESTAMP_TEXT
+    else:
+        clock = t
+        plain = n == 19
+        pattern = TIMESTAMP_TEXT
+    ok = shaped & ((plain & _digit_at(t, 19)) | ((n > 19) & t.rlike(pattern)))
+    return F.when(ok, clock.try_cast("timestamp_ntz"))
 
 
 def invalid_text(text, parsed: Column) -> Column:
