@@ -109,7 +109,9 @@ def split_ticket_opportunities(
     touching = bronze.filter(
         (F.col("origin_requested") == origin) | (F.col("destination_requested") == dest)
     )
-    fares = dated_fares(touching)
+    # Aggregated once and checkpointed: the three legs below read this small
+    # table instead of scanning the raw records three times.
+    fares = cut_lineage(dated_fares(touching))
     through = fares.filter((F.col("origin") == origin) & (F.col("dest") == dest)).select(
         "day", F.col("fare").alias("through_fare")
     )
