@@ -21,58 +21,62 @@ def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _char_is(t: Column, pos: int, ch: str) -> Column:
-    return F.substring(t, pos, 1) == F.lit(ch)
+def _q(name: str) -> str:
+    if not isinstance(name, str):
+        raise TypeError("typing helpers take a column name")
+    return "`" + name.replace("`", "``") + "`"
 
 
-def _digit_at(t: Column, pos: int) -> Column:
-    return F.substring(t, pos, 1).between(F.lit("0"), F.lit("9"))
+def _shape_sql(c: str, checks: dict[int, str], digits: tuple[int, ...]) -> str:
+    parts = [f"substr({c}, {pos}, 1) = '{ch}'" for pos, ch in checks.items()]
+    parts += [f"substr({c}, {pos}, 1) BETWEEN '0' AND '9'" for pos in digits]
+    return " AND ".join(parts)
 
 
-def _date_shape(t: Column) -> Column:
-    """Fixed-position test for ``DDDD-DD-DD`` at the start of ``t``.
+def date_sql(name: str) -> str:
+    """SQL text typing a ``YYYY-MM-DD`` column as a date, NULL when not a real day.
 
-    Together with Spark's strict text-to-date cast (digits only in each
-    field, real calendar day) this accepts exactly the ``DATE_TEXT`` form
-    without running a regular expression per row; the first-character test
-    rules out the leading whitespace the cast would otherwise trim.
+    A fixed-position test for ``DDDD-DD-DD`` plus Spark's strict text-to-date
+    cast (digits only in each field, real calendar day) accepts exactly the
+    ``DATE_TEXT`` form without a regular expression per row; the first- and
+    last-character tests rule out the whitespace the cast would trim.
     """
-    return _char_is(t, 5, "-") & _char_is(t, 8, "-") & _digit_at(t, 1)
+    c = _q(name)
+    shape = _shape_sql(c, {5: "-", 8: "-"}, (1, 10))
+    return f"CASE WHEN length({c}) = 10 AND {shape} THEN try_cast({c} AS DATE) END"
 
 
-def parse_date(text) -> Column:
-    """``YYYY-MM-DD`` naming a real calendar day as a date, else NULL."""
-    t = _c(text)
-    shaped = (F.length(t) == 10) & _date_shape(t) & _digit_at(t, 10)
-    return F.when(shaped, t.try_cast("date"))
-
-
-def parse_timestamp(text, allow_offset: bool = False) -> Column:
-    """``YYYY-MM-DDTHH:MM:SS[.fff]`` as a zone-less timestamp, else NULL.
+def timestamp_sql(name: str, allow_offset: bool = False) -> str:
+    """SQL text typing ``YYYY-MM-DDTHH:MM:SS[.fff]`` as a zone-less timestamp.
 
     With ``allow_offset`` a trailing ``+HH:MM`` is accepted and dropped: the
     wall-clock time is kept and no zone shift is applied. The common
-    whole-second form is recognised by fixed positions; only longer texts
-    (fractions, offsets) go through the regular expression.
+    whole-second forms are recognised by fixed positions; only other texts
+    (fractions) go through the regular expression.
     """
-    t = _c(text)
-    n = F.length(t)
-    shaped = (
-        _date_shape(t) & _char_is(t, 11, "T") & _char_is(t, 14, ":") & _char_is(t, 17, ":")
-    )
+    c = _q(name)
+    shape = _shape_sql(c, {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}, (1, 19))
     if allow_offset:
-        clock = F.when(n == 25, F.substring(t, 1, 19)).otherwise(
-            F.regexp_replace(t, r"\+[0-9]{2}:[0-9]{2}$", "")
-        )
-        plain = (n == 19) | ((n == 25) & _char_is(t, 20, "+") & _char_is(t, 23, ":")
-                             & _digit_at(t, 21) & _digit_at(t, 22) & _digit_at(t, 24) & _digit_at(t, 25))
-        pattern = OFFSET_TIMESTAMP_TEXT
+        offset = _shape_sql(c, {20: "+", 23: ":"}, (21, 22, 24, 25))
+        plain = f"(length({c}) = 19 OR (length({c}) = 25 AND {offset}))"
+        pattern = OFFSET_TIMESTAMP_TEXT.replace("\\.", "[.]").replace("\\+", "[+]")
+        clock = f"CASE WHEN length({c}) = 25 AND {offset} THEN substr({c}, 1, 19) ELSE regexp_replace({c}, '[+][0-9]{{2}}:[0-9]{{2}}$', '') END"
     else:
-        clock = t
-        plain = n == 19
-        pattern = TIMESTAMP_TEXT
-    ok = shaped & ((plain & _digit_at(t, 19)) | ((n > 19) & t.rlike(pattern)))
-    return F.when(ok, clock.try_cast("timestamp_ntz"))
+        plain = f"length({c}) = 19"
+        pattern = TIMESTAMP_TEXT.replace("\\.", "[.]")
+        clock = c
+    ok = f"{shape} AND ({plain} OR (length({c}) > 19 AND {c} RLIKE '{pattern}'))"
+    return f"CASE WHEN {ok} THEN try_cast({clock} AS TIMESTAMP_NTZ) END"
+
+
+def parse_date(name: str) -> Column:
+    """``YYYY-MM-DD`` naming a real calendar day as a date, else NULL."""
+    return F.expr(date_sql(name))
+
+
+def parse_timestamp(name: str, allow_offset: bool = False) -> Column:
+    """``YYYY-MM-DDTHH:MM:SS[.fff]`` (optionally ``+HH:MM``) as a zone-less timestamp, else NULL."""
+    return F.expr(timestamp_sql(name, allow_offset))
 
 
 def invalid_text(text, parsed: Column) -> Column:
