@@ -204,6 +204,62 @@ def distinct_observations_approx(bronze: DataFrame, rsd: float = 0.003) -> DataF
     )
 
 
+def fare_volatility_by_route(daily: DataFrame) -> DataFrame:
+    """How erratic each route's cheapest newly seen fare is from one summary day to the next.
+
+    Over the route's summary rows with a cheapest fare: ``days`` with a
+    price, mean and sample standard deviation of the daily cheapest fare,
+    their ratio (coefficient of variation, NULL when the mean is not
+    positive or there is one day), and the largest fall and rise between a
+    day and the route's previous priced summary day.
+    """
+    priced = daily.filter(F.col("min_price").isNotNull())
+    w = Window.partitionBy("route").orderBy("pull_date")
+    moves = priced.withColumn("_move", F.col("min_price") - F.lag("min_price").over(w))
+    agg = moves.groupBy("route").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg("min_price").alias("mean_min_price"),
+        F.stddev_samp("min_price").alias("stddev_min_price"),
+        F.min("_move").alias("_fall"),
+        F.max("_move").alias("largest_rise"),
+    )
+    return agg.select(
+        "route",
+        "days",
+        "mean_min_price",
+        "stddev_min_price",
+        F.when(F.col("mean_min_price") > 0, F.col("stddev_min_price") / F.col("mean_min_price"))
+        .alias("coefficient_of_variation"),
+        (-F.col("_fall")).alias("largest_drop"),
+        "largest_rise",
+    )
+
+
+def best_sighting_per_departure(fact: DataFrame) -> DataFrame:
+    """For each route and departure day, the sighting day that showed its cheapest fare.
+
+    Answers "when should I have bought": the least price over all
+    sightings, the earliest calendar day it was seen on, how many days
+    before departure that was, and how many sightings the departure had.
+    """
+    priced = _priced(fact).withColumn("seen_date", F.to_date("found_at"))
+    return (
+        priced.groupBy("route", "depart_date")
+        .agg(
+            F.min(F.struct("price", "seen_date")).alias("b"),
+            F.count(F.lit(1)).alias("sightings"),
+        )
+        .select(
+            "route",
+            "depart_date",
+            F.col("b.price").alias("min_price"),
+            F.col("b.seen_date").alias("best_seen_date"),
+            days_between("depart_date", "b.seen_date").alias("days_before_departure"),
+            "sightings",
+        )
+    )
+
+
 def _fact(spark, tables_dir):
     from farelake.operators.marts import fact_price_observations
     from farelake.operators.staging import stage_observations
@@ -224,6 +280,14 @@ def _daily(spark, tables_dir):
     )
 
 
+def fare_volatility_by_route_from_tables(spark, tables_dir: str) -> DataFrame:
+    return fare_volatility_by_route(_daily(spark, tables_dir))
+
+
+def best_sighting_per_departure_from_tables(spark, tables_dir: str) -> DataFrame:
+    return best_sighting_per_departure(_fact(spark, tables_dir))
+
+
 def booking_window_from_tables(spark, tables_dir: str) -> DataFrame:
     return booking_window(_fact(spark, tables_dir))
 
@@ -381,6 +445,35 @@ WHERE min_price IS NOT NULL AND previous_min_price IS NOT NULL AND previous_min_
 """
 )
 
+FARE_VOLATILITY_BY_ROUTE_SQL = _on_daily(
+    """
+SELECT route, count(*) AS days, avg(min_price) AS mean_min_price,
+       stddev_samp(min_price) AS stddev_min_price,
+       CASE WHEN avg(min_price) > 0 THEN stddev_samp(min_price) / avg(min_price) END
+           AS coefficient_of_variation,
+       -min(move) AS largest_drop, max(move) AS largest_rise
+FROM (
+    SELECT route, min_price,
+           min_price - lag(min_price) OVER (PARTITION BY route ORDER BY pull_date) AS move
+    FROM daily WHERE min_price IS NOT NULL
+)
+GROUP BY route
+"""
+)
+
+BEST_SIGHTING_PER_DEPARTURE_SQL = _on_fact(
+    """
+SELECT route, depart_date, min(price) AS min_price,
+       min(CAST(found_at AS DATE)) FILTER (WHERE price = m) AS best_seen_date,
+       CAST(depart_date - min(CAST(found_at AS DATE)) FILTER (WHERE price = m) AS BIGINT)
+           AS days_before_departure,
+       count(*) AS sightings
+FROM (SELECT *, min(price) OVER (PARTITION BY route, depart_date) AS m
+      FROM fact WHERE price IS NOT NULL)
+GROUP BY route, depart_date
+"""
+)
+
 # Exact answers, for testing the approximate queries within their error bounds.
 EXACT_ROUTE_PRICE_QUANTILES_SQL = _on_fact(
     """

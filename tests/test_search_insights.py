@@ -19,6 +19,8 @@ CASES = [
     (ins.lead_time_price_slope_from_tables, ins.LEAD_TIME_PRICE_SLOPE_SQL),
     (ins.route_daily_trend_from_tables, ins.ROUTE_DAILY_TREND_SQL),
     (ins.price_drop_alerts_from_tables, ins.PRICE_DROP_ALERTS_SQL),
+    (ins.fare_volatility_by_route_from_tables, ins.FARE_VOLATILITY_BY_ROUTE_SQL),
+    (ins.best_sighting_per_departure_from_tables, ins.BEST_SIGHTING_PER_DEPARTURE_SQL),
 ]
 
 
