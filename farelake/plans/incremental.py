@@ -73,7 +73,8 @@ def merge_pull_day(spark: SparkSession, root: str, day_rows: DataFrame, pull_dat
     those rewritten first-seen days.
     """
     day = F.lit(pull_date).cast("date")
-    batch = stage_observations(day_rows)
+    # One day's staged rows, used by both the insert and the move step.
+    batch = cut_lineage(stage_observations(day_rows))
     table = read_staging_table(spark, root)
 
     inserts = _keys_match(batch, table.filter(F.col(STAGING_PARTITION) <= day), "left_anti")

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelake.schemas import BRONZE, BRONZE_COLUMNS, MANIFEST
@@ -85,22 +84,12 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
     return reader.parquet(path)
 
 
-def land(df: DataFrame, path: str, files: int | None = None) -> DataFrame:
-    """Write ``df`` once to ``path`` and return a reader of what was written.
-
-    Used to make side-effecting or expensive results durable before several
-    consumers read them.
-    """
-    out = df.repartition(files) if files else df
-    out.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-def distinct_days(df: DataFrame, column: str = "pull_date") -> list[str]:
-    """The distinct pull days in ``df``: one small row per day reaches the driver."""
-    return sorted(
-        r[0] for r in df.select(F.col(column)).distinct().collect() if r[0] is not None
-    )
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Concatenate bronze batches by column name, keeping every repeated row."""
+    out = batches[0].select(*BRONZE_COLUMNS)
+    for b in batches[1:]:
+        out = out.unionByName(b.select(*BRONZE_COLUMNS))
+    return out
 
 
 def write_bronze_lake_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ All rows here are made up for the tests.
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.operators import connections, marts, routes, staging
 from farelake.schemas import BRONZE, ROUTE_ENTRIES

@@ -1,10 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from farelake.operators.staging import stage_observations
 from farelake.plans import incremental as inc
 from farelake.schemas import BRONZE
-from farelake.sources.tables import bronze_fares
 from farelake.sources.workspace import fresh_dir
 from tests.oracle import assert_same
 

@@ -79,3 +79,13 @@ def test_staging_limits_each_key_before_the_shuffle(spark, small_dir):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
     assert "raw_json" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_union_of_batches_keeps_repeats(spark, small_dir):
+    from farelake.sources.lake import union_batches
+
+    b = bronze_fares(spark, small_dir)
+    first, rest = b.filter(F.col("pull_date") < "2026-07-01"), b.filter(F.col("pull_date") >= "2026-07-01")
+    both = union_batches(rest, first, first)
+    assert both.count() == b.count() + first.count()
+    assert both.columns == b.columns
