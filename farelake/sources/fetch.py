@@ -105,10 +105,11 @@ def fetch_and_land(
     concurrency: int = 8,
 ) -> DataFrame:
     """Fetch a run, append it to the landing folder once, and return the landed run."""
-    fetch_responses(requests, transport, pulled_at_utc, pull_date, concurrency).write.mode(
-        "append"
-    ).parquet(landing_dir)
+    from farelake.sources.lake import append_landed
+
+    append_landed(fetch_responses(requests, transport, pulled_at_utc, pull_date, concurrency), landing_dir)
     spark = requests.sparkSession
-    return spark.read.schema(RESPONSES).parquet(landing_dir).filter(
-        F.col("pulled_at_utc") == pulled_at_utc
-    )
+    landed = spark.read.schema(RESPONSES).parquet(landing_dir)
+    return landed.filter(
+        (F.col("pull_date") == pull_date) & (F.col("pulled_at_utc") == pulled_at_utc)
+    ).select(*[f.name for f in RESPONSES.fields])

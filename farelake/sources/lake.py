@@ -103,9 +103,12 @@ def write_bronze_lake_from_tables(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def append_landed(responses: DataFrame, landing_dir: str, files: int | None = None) -> None:
-    """Append landed responses to the landing folder as new files."""
+    """Append landed responses to the landing folder as new files, one folder per pull day.
+
+    Partitioning by pull day lets a refresh re-read only the days it touches.
+    """
     out = responses.repartition(files) if files else responses
-    out.write.mode("append").parquet(landing_dir)
+    out.write.mode("append").partitionBy("pull_date").parquet(landing_dir)
 
 
 # Reading the lake back must give exactly the stored bronze rows.

@@ -23,7 +23,8 @@ from farelake.schemas import RESPONSES
 
 
 def read_landed(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return spark.read.schema(RESPONSES).parquet(landing_dir)
+    """Landed responses; the folder is partitioned by pull day, so day filters prune it."""
+    return spark.read.schema(RESPONSES).parquet(landing_dir).select(*[f.name for f in RESPONSES.fields])
 
 
 def refresh_touched_days(

@@ -58,3 +58,21 @@ def test_stream_with_restart_equals_batch(spark):
     # A restart with nothing new changes nothing.
     ingest_available(spark, landing, lake_s, man_s, ckpt, files_per_batch=1)
     assert _rows(read_bronze(spark, lake_s)) == _rows(read_bronze(spark, lake_b))
+
+
+def test_touched_day_reread_prunes_the_landing_folder(spark):
+    import io
+    from contextlib import redirect_stdout
+
+    from pyspark.sql import functions as F
+
+    from farelake.streaming.ingest_stream import read_landed
+
+    landing = fresh_dir(spark, "landing")
+    append_landed(spark.createDataFrame(RESPONSES_ROWS, RESPONSES), landing)
+    df = read_landed(spark, landing).filter(F.col("pull_date").isin(["2026-09-02"]))
+    buf = io.StringIO()
+    with redirect_stdout(buf):
+        df.explain("formatted")
+    assert "PartitionFilters: [isnotnull(pull_date" in buf.getvalue()
+    assert df.count() == 4
