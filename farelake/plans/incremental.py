@@ -36,6 +36,43 @@ def _keys_match(left: DataFrame, right: DataFrame, how: str, keys=DEDUP_KEY) ->
     return left.join(r, cond, how)
 
 
+def _found_at_bounds(keys: DataFrame):
+    """Least and greatest typed ``found_at`` among observation keys (one row to the driver)."""
+    r = keys.agg(F.min("found_at").alias("lo"), F.max("found_at").alias("hi")).collect()[0]
+    return r["lo"], r["hi"]
+
+
+def _typed_found_near(df: DataFrame, lo, hi) -> DataFrame:
+    """Rows of a typed table whose ``found_at`` could equal a key's: NULL or within [lo, hi].
+
+    Every sighting of an observation carries the same ``found_at``, so this
+    is exact; as a plain range on a stored column it also lets Parquet skip
+    files and row groups by their statistics.
+    """
+    c = F.col("found_at")
+    if lo is None:
+        return df.filter(c.isNull())
+    # Bounds travel as text so no session time zone is applied to them.
+    lo_ts = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
+    hi_ts = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
+    return df.filter(c.isNull() | c.between(lo_ts, hi_ts))
+
+
+def _raw_found_near(bronze: DataFrame, lo, hi) -> DataFrame:
+    """Bronze rows whose ``found_at`` text could type to a value in [lo, hi], or is NULL.
+
+    Valid texts sort like the instants they name and start with the
+    whole-second form, so a text range around the bounds keeps every
+    candidate; the range is pushed to the Parquet reader as is.
+    """
+    c = F.col("found_at")
+    if lo is None:
+        return bronze.filter(c.isNull())
+    lo_text = lo.strftime("%Y-%m-%dT%H:%M:%S")
+    hi_text = hi.strftime("%Y-%m-%dT%H:%M:%S") + "\uffff"
+    return bronze.filter(c.isNull() | ((c >= F.lit(lo_text)) & (c <= F.lit(hi_text))))
+
+
 def _write_partitions(df: DataFrame, root: str, column: str, values: list[str], schema: StructType) -> None:
     """Replace the listed partitions of a table with ``df``'s rows, emptying those without rows.
 
@@ -77,13 +114,17 @@ def merge_pull_day(spark: SparkSession, root: str, day_rows: DataFrame, pull_dat
     batch = cut_lineage(stage_observations(day_rows))
     table = read_staging_table(spark, root)
 
-    inserts = _keys_match(batch, table.filter(F.col(STAGING_PARTITION) <= day), "left_anti")
+    lo, hi = _found_at_bounds(batch)
+    near = _typed_found_near(table, lo, hi)
+
+    inserts = _keys_match(batch, near.filter(F.col(STAGING_PARTITION) <= day), "left_anti")
     inserts.select(*STAGING_COLUMNS).write.mode("append").partitionBy(STAGING_PARTITION).parquet(root)
 
     later = table.filter(F.col(STAGING_PARTITION) > day)
     moved_from = sorted(
         str(r[0])
-        for r in _keys_match(later, batch, "left_semi").select(STAGING_PARTITION).distinct().collect()
+        for r in _keys_match(_typed_found_near(later, lo, hi), batch, "left_semi")
+        .select(STAGING_PARTITION).distinct().collect()
     )
     if moved_from:
         keep = _keys_match(
@@ -135,9 +176,12 @@ def affected_summary_days(lake_now: DataFrame, old_rows: DataFrame, replaced_day
     replaced = F.col("pull_date").isin(replaced_days)
     old_keys = _stageable(old_rows.filter(replaced)).select(*DEDUP_KEY, "pull_date")
     new_keys = _stageable(lake_now.filter(replaced)).select(*DEDUP_KEY, "pull_date")
-    touched = old_keys.unionByName(new_keys)
+    touched = cut_lineage(old_keys.unionByName(new_keys))
+    lo, hi = _found_at_bounds(touched)
     unchanged = _keys_match(
-        _stageable(lake_now.filter(~replaced)).select(*DEDUP_KEY, "pull_date"), touched, "left_semi"
+        _stageable(_raw_found_near(lake_now.filter(~replaced), lo, hi)).select(*DEDUP_KEY, "pull_date"),
+        touched,
+        "left_semi",
     )
     old_first = _first_seen(unchanged.unionByName(old_keys))
     new_first = _first_seen(unchanged.unionByName(new_keys))
@@ -154,8 +198,13 @@ def refresh_summary_days(lake_now: DataFrame, summary_root: str, days: list[str]
     """
     if not days:
         return
-    typed = type_observations(lake_now)
-    on_days = typed.filter(~F.col("_quarantined") & F.col("pull_date").isin(days))
+    on_days = cut_lineage(
+        type_observations(lake_now.filter(F.col("pull_date").isin(days)))
+        .filter(~F.col("_quarantined"))
+        .select(*DEDUP_KEY)
+    )
+    lo, hi = _found_at_bounds(on_days)
+    typed = type_observations(_raw_found_near(lake_now, lo, hi))
     staging = stage_typed(_keys_match(typed, on_days, "left_semi"), keep_raw_json=False)
     summary = route_daily_summary(staging.filter(F.col(STAGING_PARTITION).isin(days)))
     summary = cut_lineage(summary)
