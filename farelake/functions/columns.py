@@ -27,9 +27,12 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+_DIGITS = ", ".join(f"'{d}'" for d in range(10))
+
+
 def _shape_sql(c: str, checks: dict[int, str], digits: tuple[int, ...]) -> str:
     parts = [f"substr({c}, {pos}, 1) = '{ch}'" for pos, ch in checks.items()]
-    parts += [f"substr({c}, {pos}, 1) BETWEEN '0' AND '9'" for pos in digits]
+    parts += [f"substr({c}, {pos}, 1) IN ({_DIGITS})" for pos in digits]
     return " AND ".join(parts)
 
 

@@ -54,10 +54,10 @@ def type_observations(bronze: DataFrame) -> DataFrame:
     Dates must be exactly ``YYYY-MM-DD`` and a real day; timestamps
     ``YYYY-MM-DDTHH:MM:SS`` with an optional fraction (and, for the pull
     stamp, an optional ``+HH:MM`` offset that is dropped, keeping the clock).
-    The quarantine flag is computed from the typed columns in a second
-    projection, so every text is parsed once.
+    The quarantine flag sits in the same projection as the typed columns,
+    so code generation evaluates each parse once for both.
     """
-    typed = bronze.select(
+    return bronze.select(
         F.col("origin_requested").alias("origin"),
         F.col("destination_requested").alias("destination"),
         F.col("value").alias("price"),
@@ -70,14 +70,7 @@ def type_observations(bronze: DataFrame) -> DataFrame:
         parse_date("pull_date").alias("pull_date"),
         parse_timestamp("pulled_at_utc", allow_offset=True).alias("pulled_at_utc"),
         F.col("raw_json"),
-        *[F.col(n).alias(f"_text_{n}") for n in TYPED_TEXT_COLUMNS],
-    )
-    bad = [F.col(f"_text_{n}").isNotNull() & F.col(n).isNull() for n in TYPED_TEXT_COLUMNS]
-    quarantined = bad[0]
-    for b in bad[1:]:
-        quarantined = quarantined | b
-    return typed.withColumn("_quarantined", quarantined).drop(
-        *[f"_text_{n}" for n in TYPED_TEXT_COLUMNS]
+        cast_failure_flag().alias("_quarantined"),
     )
 
 
