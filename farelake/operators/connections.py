@@ -19,7 +19,7 @@ Plan notes:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import parse_date, shift_days
@@ -290,18 +290,17 @@ def cheapest_multi_hop_fares(bronze: DataFrame, hubs: DataFrame, max_overnight:
 def _two_cheapest(mid: DataFrame) -> DataFrame:
     """Per (origin, h2, day, e2) the cheapest and second-cheapest distinct first hub.
 
-    Both are plain aggregates, so Spark combines them map-side before the
-    shuffle; no group is ever collected whole.
+    A ``row_number() <= 2`` window, which Spark runs with a partial
+    ``WindowGroupLimit`` before the shuffle, so a hot group forwards at most
+    two rows per map task and is never collected whole.
     """
     key = ["origin", "h2", "day", "e2"]
-    first = mid.groupBy(*key).agg(F.min(F.struct("c2", "h1")).alias("a"))
-    second = (
-        mid.join(first, key)
-        .filter(F.col("h1") != F.col("a.h1"))
-        .groupBy(*key)
-        .agg(F.min(F.struct("c2", "h1")).alias("a"))
+    w = Window.partitionBy(*key).orderBy(F.col("c2").asc(), F.col("h1").asc())
+    return (
+        mid.withColumn("_r", F.row_number().over(w))
+        .filter(F.col("_r") <= 2)
+        .select(*key, "c2", "h1")
     )
-    return first.unionByName(second).select(*key, "a.c2", "a.h1")
 
 
 def _bronze(spark, tables_dir):
