@@ -20,7 +20,14 @@ _CONF_KEY = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, setting one in local mode."""
     root = spark.conf.get(_CONF_KEY, None)
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # a Spark Connect session has no local SparkContext
+        sc = None
+    if sc is None:
+        if not root:
+            raise RuntimeError(f"{_CONF_KEY} is not set; point it at shared storage")
+        return root.rstrip("/")
     if not root:
         root = sc.getCheckpointDir()
     if root:
@@ -35,7 +42,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = tempfile.mkdtemp(prefix="farelake-")
     spark.conf.set(_CONF_KEY, root)
     sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/") if sc.getCheckpointDir() else root
+    return root
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:
