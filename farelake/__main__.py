@@ -5,6 +5,7 @@ Commands:
 * ``ingest``  apply landed response files to the lake and write manifests
 * ``build``   run the quality-gated mart build over the lake
 * ``daily``   ingest, then build; exits 1 when a run had no successful route or a check failed
+* ``daily-incremental``  ingest, then refresh only affected partitions of persisted staging and marts
 * ``stream``  ingest landed response files incrementally from a checkpoint, then stop
 * ``sql``     run a SQL file over the registered lake and marts and show the result
 
@@ -31,6 +32,7 @@ def _parser() -> argparse.ArgumentParser:
     paths(sub.add_parser("ingest"), "landing", "lake", "manifests")
     paths(sub.add_parser("build"), "lake", "marts")
     paths(sub.add_parser("daily"), "landing", "lake", "manifests", "marts")
+    paths(sub.add_parser("daily-incremental"), "landing", "lake", "manifests", "staging", "marts")
     stream = sub.add_parser("stream")
     paths(stream, "landing", "lake", "manifests", "checkpoint")
     stream.add_argument("--files-per-batch", type=int, default=None)
@@ -66,6 +68,17 @@ def main(argv: list[str] | None = None) -> int:
         result = daily_refresh(spark, read_landed(spark, args.landing), args.lake, args.manifests, args.marts)
         result.build.report.show(truncate=False)
         return 0 if result.ok else 1
+    if args.command == "daily-incremental":
+        from pyspark.sql import functions as F
+
+        from farelake.plans.incremental import incremental_daily_refresh
+
+        report, days = incremental_daily_refresh(
+            spark, read_landed(spark, args.landing), args.lake, args.manifests, args.staging, args.marts
+        )
+        report.show(truncate=False)
+        print("recomputed first-seen days:", ", ".join(days) or "none")
+        return 0 if report.filter(F.col("status") == "fail").count() == 0 else 1
     if args.command == "stream":
         ingest_available(spark, args.landing, args.lake, args.manifests, args.checkpoint, args.files_per_batch)
         return 0

@@ -282,3 +282,117 @@ def _oracles():
 # Both incremental results must equal a full rebuild, so their DuckDB
 # statements are the full-rebuild statements.
 MERGE_PULLS_INTO_STAGING_SQL, INCREMENTAL_MART_REFRESH_SQL = _oracles()
+
+
+# --------------------------------------------------------------------------
+# The daily job over persisted tables, touching only affected partitions.
+
+
+def refresh_staging_days(lake_now: DataFrame, staging_root: str, days: list[str]) -> None:
+    """Recompute the persisted staging rows first seen on the given days and replace those partitions.
+
+    Like :func:`refresh_summary_days`, observations sighted on one of the
+    days are restaged over all their sightings; rows first seen elsewhere
+    are unaffected by construction of ``days``.
+    """
+    if not days:
+        return
+    on_days = cut_lineage(
+        type_observations(lake_now.filter(F.col("pull_date").isin(days)))
+        .filter(~F.col("_quarantined"))
+        .select(*DEDUP_KEY)
+    )
+    lo, hi = _found_at_bounds(on_days)
+    typed = type_observations(_raw_found_near(lake_now, lo, hi))
+    staged = stage_typed(_keys_match(typed, on_days, "left_semi"))
+    rows = cut_lineage(staged.filter(F.col(STAGING_PARTITION).isin(days)).select(*STAGING_COLUMNS))
+    _write_partitions(rows, staging_root, STAGING_PARTITION, days, STAGING)
+
+
+def incremental_daily_refresh(
+    spark: SparkSession,
+    responses: DataFrame,
+    lake_root: str,
+    manifest_root: str,
+    staging_root: str,
+    marts_root: str,
+):
+    """The daily job for a large lake: ingest, refresh affected staging days, gate, refresh marts.
+
+    Staging, the fact table and the daily summary are persisted, all
+    partitioned by first-seen pull day. Only the first-seen days the landed
+    runs can change are recomputed; the six staging checks then run over the
+    persisted staging table (a scan, no re-typing or dedup shuffle), and
+    only if they pass are the same partitions of both marts replaced.
+    Returns ``(report, recomputed_days)``.
+    """
+    from farelake.operators.marts import fact_price_observations
+    from farelake.operators.quality import fact_checks, run_checks, staging_checks, summary_checks
+    from farelake.plans.build import FACT_TABLE, REPORT_SCHEMA, SUMMARY_TABLE, _status
+    from farelake.plans.ingest import apply_landed_runs
+
+    landed = [r[0] for r in responses.select("pull_date").distinct().collect()]
+    old_rows = cut_lineage(read_bronze(spark, lake_root).filter(F.col("pull_date").isin(landed)))
+    result = apply_landed_runs(spark, responses, lake_root, manifest_root)
+    lake_now = read_bronze(spark, lake_root)
+    days = affected_summary_days(lake_now, old_rows, result.replaced_days)
+    refresh_staging_days(lake_now, staging_root, days)
+
+    staging = read_staging_table(spark, staging_root)
+    gate = {r["check_name"]: r["failures"] for r in run_checks(staging, staging_checks()).collect()}
+    rows = [("staging", c.name, gate[c.name], _status(gate[c.name])) for c in staging_checks()]
+    checks = [(FACT_TABLE, c) for c in fact_checks()] + [(SUMMARY_TABLE, c) for c in summary_checks()]
+    if all(v == 0 for v in gate.values()):
+        if days:
+            touched = staging.filter(F.col(STAGING_PARTITION).isin(days))
+            fact = cut_lineage(fact_price_observations(touched))
+            _write_partitions(fact, f"{marts_root}/{FACT_TABLE}", STAGING_PARTITION, days, fact.schema)
+            summary = cut_lineage(route_daily_summary(touched))
+            _write_partitions(summary, f"{marts_root}/{SUMMARY_TABLE}", SUMMARY_PARTITION, days, summary.schema)
+        results = {}
+        for table in (FACT_TABLE, SUMMARY_TABLE):
+            marts = spark.read.parquet(f"{marts_root}/{table}")
+            results.update(
+                {r["check_name"]: r["failures"]
+                 for r in run_checks(marts, [c for t, c in checks if t == table]).collect()}
+            )
+        rows += [("mart", c.name, results[c.name], _status(results[c.name])) for _, c in checks]
+    else:
+        rows += [("mart", c.name, None, "skipped") for _, c in checks]
+    return spark.createDataFrame(rows, REPORT_SCHEMA), days
+
+
+def write_persisted_tables(bronze: DataFrame, staging_root: str, marts_root: str) -> None:
+    """Initial full build of the persisted staging table and marts, partitioned by first-seen day."""
+    from farelake.operators.marts import fact_price_observations
+    from farelake.plans.build import FACT_TABLE, SUMMARY_TABLE
+
+    write_staging_table(stage_observations(bronze), staging_root)
+    staging = read_staging_table(bronze.sparkSession, staging_root)
+    fact_price_observations(staging).write.partitionBy(STAGING_PARTITION).parquet(f"{marts_root}/{FACT_TABLE}")
+    route_daily_summary(staging).write.partitionBy(SUMMARY_PARTITION).parquet(f"{marts_root}/{SUMMARY_TABLE}")
+
+
+def incremental_daily_refresh_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Persist staging and marts for ``bronze_fares``, then apply ``fare_responses`` incrementally."""
+    from farelake.plans.ingest import seed_lake
+    from farelake.sources.tables import bronze_fares, fare_responses
+    from farelake.sources.workspace import fresh_dir
+
+    lake, staging_root, marts_root = fresh_dir(spark, "lake"), fresh_dir(spark, "staging"), fresh_dir(spark, "marts")
+    seed_lake(bronze_fares(spark, tables_dir), lake)
+    write_persisted_tables(read_bronze(spark, lake), staging_root, marts_root)
+    report, _ = incremental_daily_refresh(
+        spark, fare_responses(spark, tables_dir), lake, fresh_dir(spark, "manifests"), staging_root, marts_root
+    )
+    return report
+
+
+def _daily_refresh_statement() -> str:
+    from farelake.plans.build import DAILY_REFRESH_SQL
+
+    return DAILY_REFRESH_SQL
+
+
+# The incremental daily job must report exactly what the full daily job reports.
+INCREMENTAL_DAILY_REFRESH_SQL = _daily_refresh_statement()

@@ -39,3 +39,63 @@ def test_merge_order_does_not_matter(spark):
     for order in ("desc", "asc"):
         got = inc.merge_pulls_into_staging(spark, bronze, fresh_dir(spark, "staging"), "2026-08-01", order)
         assert sorted(map(tuple, got.collect())) == expected
+
+
+def test_incremental_daily_job_keeps_persisted_tables_equal_to_rebuilds(spark):
+    from pyspark.sql import functions as F
+
+    from farelake.operators.marts import fact_price_observations, route_daily_summary
+    from farelake.plans.build import FACT_TABLE, SUMMARY_TABLE
+    from farelake.plans.ingest import seed_lake
+    from farelake.schemas import RESPONSES
+    from farelake.sources.lake import read_bronze
+
+    # Made-up clean lake: two pull days of one route, and landed runs that replace
+    # day two (withdrawing one record, re-serving another) and add day three.
+    def rec(value, found):
+        return f'{{"value":{value},"depart_date":"2026-09-30","found_at":"{found}","number_of_changes":0}}'
+
+    old = [
+        ("JFK", "LHR", 100.0, "usd", "2026-09-30", None, 0, "2026-08-01T10:00:00", None, rec(100, "2026-08-01T10:00:00"), "2026-08-02T15:00:00+00:00", "2026-08-02"),
+        ("JFK", "LHR", 100.0, "usd", "2026-09-30", None, 0, "2026-08-01T10:00:00", None, rec(100, "2026-08-01T10:00:00"), "2026-08-03T15:00:00+00:00", "2026-08-03"),
+        ("JFK", "LHR", 200.0, "usd", "2026-09-30", None, 0, "2026-08-02T10:00:00", None, rec(200, "2026-08-02T10:00:00"), "2026-08-03T15:00:00+00:00", "2026-08-03"),
+    ]
+    body2 = '{"success":true,"data":[' + rec(300, "2026-08-02T11:00:00") + "]}"
+    body3 = '{"success":true,"data":[' + rec(200, "2026-08-02T10:00:00") + "," + rec(400, "2026-08-03T09:00:00") + "]}"
+    landed = spark.createDataFrame([
+        (1, "JFK", "LHR", "usd", 200, body2, "2026-08-03T18:00:00+00:00", "2026-08-03"),
+        (2, "JFK", "LHR", "usd", 200, body3, "2026-08-04T15:00:00+00:00", "2026-08-04"),
+    ], RESPONSES)
+
+    lake, staging_root = fresh_dir(spark, "lake"), fresh_dir(spark, "staging")
+    marts_root = fresh_dir(spark, "marts")
+    seed_lake(spark.createDataFrame(old, BRONZE), lake)
+    initial = stage_observations(read_bronze(spark, lake))
+    initial.write.partitionBy("first_seen_pull_date").parquet(staging_root)
+    fact_price_observations(initial).write.partitionBy("first_seen_pull_date").parquet(f"{marts_root}/{FACT_TABLE}")
+    route_daily_summary(initial).write.partitionBy("pull_date").parquet(f"{marts_root}/{SUMMARY_TABLE}")
+
+    report, days = inc.incremental_daily_refresh(spark, landed, lake, fresh_dir(spark, "m"), staging_root, marts_root)
+    assert {r["status"] for r in report.collect()} == {"pass"} and report.count() == 10
+    # Day two is re-checked too: its 100 fare was also sighted on the replaced day three.
+    assert days == ["2026-08-02", "2026-08-03", "2026-08-04"]
+
+    lake_now = read_bronze(spark, lake)
+    full = stage_observations(lake_now)
+    got = inc.read_staging_table(spark, staging_root)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, full.collect()), key=repr)
+    want_summary = route_daily_summary(full)
+    got_summary = spark.read.parquet(f"{marts_root}/{SUMMARY_TABLE}").select(*want_summary.columns)
+    assert sorted(map(tuple, got_summary.collect()), key=repr) == sorted(map(tuple, want_summary.collect()), key=repr)
+    want_fact = fact_price_observations(full)
+    got_fact = spark.read.parquet(f"{marts_root}/{FACT_TABLE}").select(*want_fact.columns)
+    assert sorted(map(tuple, got_fact.collect()), key=repr) == sorted(map(tuple, want_fact.collect()), key=repr)
+    # The withdrawn 200 fare is now first seen on day four, where the later run served it again.
+    moved = got.filter(F.col("price") == 200.0).collect()
+    assert [str(r["first_seen_pull_date"]) for r in moved] == ["2026-08-04"]
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_incremental_daily_report_equals_the_full_job(spark, which, request):
+    d = request.getfixturevalue(which)
+    assert_same(inc.incremental_daily_refresh_from_tables(spark, d), inc.INCREMENTAL_DAILY_REFRESH_SQL, d)
