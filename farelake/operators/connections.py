@@ -316,6 +316,7 @@ def _hubs(spark, tables_dir):
 
 
 def cheapest_per_departure_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Cheapest fare ever recorded per route and departure-date text."""
     return cheapest_per_departure(_bronze(spark, tables_dir))
 
 
@@ -325,18 +326,22 @@ def split_ticket_opportunities_from_tables(spark, tables_dir: str) -> DataFrame:
 
 
 def split_tickets_all_routes_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Split-ticket comparison for every through route and listed hub."""
     return split_tickets_all_routes(_bronze(spark, tables_dir), _hubs(spark, tables_dir))
 
 
 def best_split_per_date_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Best split-ticket option per through route and departure day."""
     return best_split_per_date(split_tickets_all_routes_from_tables(spark, tables_dir))
 
 
 def hub_savings_summary_from_tables(spark, tables_dir: str) -> DataFrame:
+    """How often each hub makes a split ticket pay off."""
     return hub_savings_summary(split_tickets_all_routes_from_tables(spark, tables_dir))
 
 
 def cheapest_multi_hop_fares_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Cheapest itinerary of up to three legs through listed hubs."""
     return cheapest_multi_hop_fares(_bronze(spark, tables_dir), _hubs(spark, tables_dir))
 
 

@@ -281,54 +281,67 @@ def _daily(spark, tables_dir):
 
 
 def fare_volatility_by_route_from_tables(spark, tables_dir: str) -> DataFrame:
+    """How erratic each route's cheapest newly seen fare is."""
     return fare_volatility_by_route(_daily(spark, tables_dir))
 
 
 def best_sighting_per_departure_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Cheapest sighting of each departure and how far ahead it came."""
     return best_sighting_per_departure(_fact(spark, tables_dir))
 
 
 def booking_window_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Price figures per route and weekly lead-time bucket, ranked by average."""
     return booking_window(_fact(spark, tables_dir))
 
 
 def cheapest_weekday_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Price figures per route and departure weekday, ranked by average."""
     return cheapest_weekday(_fact(spark, tables_dir))
 
 
 def depart_month_summary_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Price figures per route and departure month, ranked by average."""
     return depart_month_summary(_fact(spark, tables_dir))
 
 
 def weekday_lead_heatmap_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Average fare per route, weekday and weekly lead-time bucket."""
     return weekday_lead_heatmap(_fact(spark, tables_dir))
 
 
 def route_daily_trend_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Day-over-day movement of each route's cheapest newly seen fare."""
     return route_daily_trend(_daily(spark, tables_dir))
 
 
 def price_drop_alerts_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Summary days whose cheapest new fare fell at least ten percent."""
     return price_drop_alerts(_daily(spark, tables_dir))
 
 
 def departure_price_path_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Cheapest fare per route, departure day and sighting day."""
     return departure_price_path(_fact(spark, tables_dir))
 
 
 def nonstop_premium_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Cheapest nonstop versus connecting fare and the nonstop share per route."""
     return nonstop_premium(_fact(spark, tables_dir))
 
 
 def lead_time_price_slope_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Least-squares trend of fare against days before departure per route."""
     return lead_time_price_slope(_fact(spark, tables_dir))
 
 
 def route_price_quantiles_approx_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentile fare per route."""
     return route_price_quantiles_approx(_fact(spark, tables_dir))
 
 
 def distinct_observations_approx_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Raw rows and approximate distinct observations per pull day."""
     from farelake.sources.tables import bronze_fares
 
     return distinct_observations_approx(bronze_fares(spark, tables_dir))

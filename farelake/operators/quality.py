@@ -257,10 +257,12 @@ def _staging(spark, tables_dir):
 
 
 def staging_quality_report_from_tables(spark, tables_dir: str) -> DataFrame:
+    """The six staging checks with failure counts and flags."""
     return staging_quality_report(_staging(spark, tables_dir))
 
 
 def mart_quality_report_from_tables(spark, tables_dir: str) -> DataFrame:
+    """The four mart checks on freshly computed marts."""
     from farelake.operators.marts import fact_price_observations, route_daily_summary
 
     staging = _staging(spark, tables_dir)
@@ -268,30 +270,37 @@ def mart_quality_report_from_tables(spark, tables_dir: str) -> DataFrame:
 
 
 def currency_violations_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Staged currencies other than USD with their observation counts."""
     return currency_violations(_staging(spark, tables_dir))
 
 
 def price_range_violations_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Staged observations with an implausible price."""
     return price_range_violations(_staging(spark, tables_dir))
 
 
 def bronze_quality_profile_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Per pull day counts of raw record defects."""
     return bronze_quality_profile(_bronze(spark, tables_dir))
 
 
 def pull_yield_daily_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Per pull day rows, routes, new observations, repeats and quarantined rows."""
     return pull_yield_daily(_bronze(spark, tables_dir), _staging(spark, tables_dir))
 
 
 def route_coverage_gaps_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Pull days inside a route's collection span on which it returned nothing."""
     return route_coverage_gaps(_bronze(spark, tables_dir))
 
 
 def route_catalog_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Collected routes with span, volume and reported distance."""
     return route_catalog(_staging(spark, tables_dir))
 
 
 def observation_latency_daily_from_tables(spark, tables_dir: str) -> DataFrame:
+    """New observations per pull day by days between sighting and pull."""
     return observation_latency_daily(_staging(spark, tables_dir))
 
 

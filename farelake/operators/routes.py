@@ -100,14 +100,17 @@ def _entries(spark, tables_dir):
 
 
 def expand_routes_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Distinct configured routes in first-occurrence order."""
     return expand_routes(_entries(spark, tables_dir))
 
 
 def build_requests_from_tables(spark, tables_dir: str) -> DataFrame:
+    """One planned fare request per configured route."""
     return build_requests(expand_routes(_entries(spark, tables_dir)))
 
 
 def validate_route_entries_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Configured codes that are not three upper-case letters."""
     return validate_route_entries(_entries(spark, tables_dir))
 
 

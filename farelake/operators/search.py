@@ -128,6 +128,7 @@ def cheapest_tickets_from_tables(spark, tables_dir: str) -> DataFrame:
 
 
 def month_matrix_from_tables(spark, tables_dir: str) -> DataFrame:
+    """Cheapest fare per departure day of the report month, per route and currency."""
     return month_matrix(_staging(spark, tables_dir), REPORT_MONTH)
 
 
