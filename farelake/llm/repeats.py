@@ -12,15 +12,21 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelake.llm.common import documents, row_key, stored
 
 LENGTH = 200
-SEED_BYTES = 24
+SEED_BYTES = 64
 PIECE = 1 << 19
 HASHES = 2
+#: A sample met in more surroundings than this is compared passage by passage.
+MOST_TOGETHER = 1000
+ROWS_AT_ONCE = 500_000
+#: What is known of a sampled stretch.
+REPEATED, OPEN, CROWDED = 1, 2, 4
 
 
 class _Rolling:
@@ -52,17 +58,17 @@ def sampled_suffixes(data: np.ndarray, rolling: _Rolling, length: int = LENGTH)
     """Sample the suffixes of ``data`` so that equal passages are sampled alike.
 
     Every passage of ``length`` bytes is put under the position inside it whose
-    next 24 bytes have the lowest hash (the first of equals). Two equal passages
+    next 64 bytes have the lowest hash (the first of equals). Two equal passages
     thus always meet under equal samples. Returned per sample: the name of its
-    24 bytes; two names of the whole stretch that its passages cover; the first
+    64 bytes; a name of the whole stretch that its passages cover; the first
     passage's start; and how many consecutive passages it has.
     """
     passages = len(data) - length + 1
     if passages <= 0:
-        return tuple(np.zeros(0, np.int64) for _ in range(5))
-    sums = [rolling.sums(data, k) for k in range(HASHES)]
+        return tuple(np.zeros(0, np.int64) for _ in range(4))
+    sums = rolling.sums(data, 0)
     m = len(data) - SEED_BYTES + 1
-    seeds = rolling.names(sums[0], slice(0, m), slice(SEED_BYTES, SEED_BYTES + m), 0)
+    seeds = rolling.names(sums, slice(0, m), slice(SEED_BYTES, SEED_BYTES + m), 0)
     low = seeds >> np.uint64(20) << np.uint64(20) | np.arange(m, dtype=np.uint64)
     window, done = length - SEED_BYTES + 1, 1
     while done < window:
@@ -75,40 +81,121 @@ def sampled_suffixes(data: np.ndarray, rolling: _Rolling, length: int = LENGTH)
     end = first + count - 1 + length
     # The sample's place within the stretch is part of the name.
     place = (at - first).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    a, b = (rolling.names(sums[k], first, end, k) ^ place for k in range(HASHES))
-    return seeds[at].view(np.int64), a.view(np.int64), b.view(np.int64), first, count
+    name = rolling.names(rolling.sums(data, 1), first, end, 1) ^ place
+    return seeds[at].view(np.int64), name.view(np.int64), first, count
 
 
 def _samples(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Samples of all texts. Of those alike within a batch one is compared further.
+
+    The others are known to be repeated; they get a seed of their own, so that
+    copies by the thousand do not gather in one task.
+    """
     rolling = _Rolling(PIECE + length)
     for batch in batches:
         found = []
         for row, text in zip(batch.column("row").to_pylist(), batch.column("text"), strict=True):
             data = np.frombuffer(text.as_buffer() or b"", np.uint8)
             for start in range(0, len(data), PIECE):
-                seed, a, b, first, count = sampled_suffixes(data[start:start + PIECE + length - 1], rolling, length)
-                found.append((np.full(len(seed), row), seed, a, b, (first + start) << 20 | count))
+                seed, name, first, count = sampled_suffixes(data[start:start + PIECE + length - 1], rolling, length)
+                found.append((seed, name, np.full(len(seed), row), (first + start) << 20 | count))
         if found:
-            yield pa.record_batch([np.concatenate(c) for c in zip(*found, strict=True)], ["row", "seed", "a", "b", "span"])
+            seed, name, row, span = (np.concatenate(c) for c in zip(*found, strict=True))
+            order = np.lexsort((name, seed))
+            seed, name, row, span = (c[order] for c in (seed, name, row, span))
+            same = np.zeros(len(seed) + 1, bool)
+            same[1:-1] = (seed[1:] == seed[:-1]) & (name[1:] == name[:-1])
+            again, many = same[:-1], same[:-1] | same[1:]
+            seed = np.where(again, seed ^ row * 0x9E3779B97F4A7C1 ^ span, seed)
+            yield pa.record_batch([seed, name, row, span, pa.array(again), pa.array(many)], ["seed", "name", "row", "span", "again", "many"])
+
+
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows_at_once: int) -> Iterator[pa.Table]:
+    """Tables of many rows from batches sorted by ``key``, never cut within a key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        keys = batch.column(key).to_numpy()
+        if sum(map(len, held)) >= rows_at_once and keys[0] != keys[-1]:
+            cut = int(np.flatnonzero(keys != keys[-1])[-1]) + 1
+            yield pa.Table.from_batches([*held[:-1], batch.slice(0, cut)])
+            held = [batch.slice(cut)]
+    if held:
+        yield pa.Table.from_batches(held)
+
 
+def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compare the stretches around equal samples; rows come sorted by seed and name.
+
+    Stretches with equal names are repeated as a whole. Where one seed has
+    several names, parts may still be equal: one stretch of each name stays open.
+    """
+    for table in _whole_groups(batches, "seed", ROWS_AT_ONCE):
+        seed, name, row, span, again, many = (table.column(c).to_numpy() for c in table.column_names)
+        new_seed = np.concatenate([[True], seed[1:] != seed[:-1]])
+        new_name = new_seed | np.concatenate([[True], name[1:] != name[:-1]])
+        group = np.cumsum(new_name) - 1
+        repeated = (np.bincount(group) > 1)[group] | many
+        names = np.bincount(np.cumsum(new_seed) - 1, weights=new_name)[np.cumsum(new_seed) - 1]
+        known = repeated * REPEATED + (new_name & (names > 1) & ~again) * (OPEN + CROWDED * (names > MOST_TOGETHER))
+        kept = known > 0
+        yield pa.record_batch([seed[kept], row[kept], span[kept], known[kept].astype(np.int32)], ["seed", "row", "span", "known"])
 
-def _passages(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Two names for each passage that the listed spans of a text start."""
+
+def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """The bytes of each open stretch, under its seed.
+
+    Crowded ones are taken apart: each of their passages goes under a name of
+    its own, with a second name in place of its bytes.
+    """
     rolling = _Rolling(PIECE + length)
     for batch in batches:
-        for row, text, spans in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("spans"), strict=True):
-            if not spans.is_valid:
-                continue
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            spans = np.sort(spans.values.to_numpy())
-            first, count = spans >> 20, spans & (1 << 20) - 1
-            start = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
-            for piece in range(0, len(data), PIECE):
-                here = start[(start >= piece) & (start < piece + PIECE)] - piece
-                if len(here):
-                    part = data[piece:piece + PIECE + length - 1]
-                    a, b = (rolling.names(rolling.sums(part, k), here, here + length, k).view(np.int64) for k in range(HASHES))
-                    yield pa.record_batch([np.full(len(here), row), a, b, here + piece], ["row", "a", "b", "start"])
+        out = []
+        for row, text, spans in zip(batch.column("row").to_pylist(), batch.column("text"), batch.column("spans").to_pylist(), strict=True):
+            data = memoryview(text.as_buffer())
+            for s in spans:
+                first, count = s["span"] >> 20, s["span"] & (1 << 20) - 1
+                stretch = data[first:first + count - 1 + length]
+                if s["known"] & CROWDED:
+                    part, at = np.frombuffer(stretch, np.uint8), np.arange(count)
+                    a, b = (rolling.names(rolling.sums(part, k), at, at + length, k).view(np.int64) for k in range(HASHES))
+                    out += ((x, y.tobytes(), row, first + i << 20 | 1) for i, (x, y) in enumerate(zip(a.tolist(), b, strict=True)))
+                else:
+                    out.append((s["seed"], bytes(stretch), row, s["span"]))
+        if out:
+            seed, stretch, row, span = zip(*out, strict=True)
+            yield pa.record_batch([pa.array(seed, pa.int64()), pa.array(stretch, pa.binary()), pa.array(row, pa.int64()), pa.array(span, pa.int64())], ["seed", "stretch", "row", "span"])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Name every passage of the open stretches; of equal neighbours in sorted order both are repeated."""
+    rolling = _Rolling(2 * PIECE + 2 * MOST_TOGETHER * length)
+    for table in _whole_groups(batches, "seed", PIECE // (2 * length)):
+        stretches, seed = table.column("stretch").combine_chunks(), table.column("seed").to_numpy()
+        row, span = table.column("row").to_numpy(), table.column("span").to_numpy()
+        sizes = pa.compute.binary_length(stretches).to_numpy()
+        starts = np.cumsum(sizes) - sizes
+        data = np.frombuffer(b"".join(stretches.to_pylist()), np.uint8)
+        short = np.flatnonzero(sizes < length)
+        named = [seed[short] * 31 ^ np.array([int.from_bytes(stretches[i].as_py(), "little", signed=True) for i in short.tolist()], np.int64)]
+        owner, offset = [short], [np.zeros(len(short), np.int64)]
+        for piece in np.array_split(np.flatnonzero(sizes >= length), 1 + len(data) // PIECE):
+            if len(piece):
+                base, count = starts[piece[0]], span[piece] & (1 << 20) - 1
+                within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+                at = np.repeat(starts[piece] - base, count) + within
+                part = data[base:starts[piece[-1]] + sizes[piece[-1]]]
+                a, b = (rolling.names(rolling.sums(part, k), at, at + length, k) for k in range(HASHES))
+                named.append((a ^ b << np.uint64(1)).view(np.int64))
+                owner.append(np.repeat(piece, count))
+                offset.append(within)
+        named, owner, offset = map(np.concatenate, (named, owner, offset))
+        _, group, times = np.unique(named, return_inverse=True, return_counts=True)
+        twice = np.flatnonzero(times[group] > 1)
+        owner, offset = owner[twice], offset[twice]
+        new = np.flatnonzero(np.concatenate([[True], (owner[1:] != owner[:-1]) | (offset[1:] != offset[:-1] + 1)])[:len(owner)])
+        count = np.diff(np.append(new, len(owner)))
+        yield pa.record_batch([row[owner[new]], ((span[owner[new]] >> 20) + offset[new]) << 20 | count], ["row", "span"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, whole_characters: bool) -> Iterator[pa.RecordBatch]:
@@ -142,23 +229,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
 
     ``texts`` has ``row`` (long) and ``text`` (binary).
     """
-    samples = stored(texts.mapInArrow(partial(_samples, length=length), "row long, seed long, a long, b long, span long"), "suffixes")
-    shared = samples.groupBy("seed").agg(
-        F.count("*").alias("n"), F.min("a").alias("low"), F.max("a").alias("high")
-    ).where("n > 1").select("seed", (F.col("low") != F.col("high")).alias("mixed"))
-    met = stored(samples.join(shared, "seed"), "named-suffixes")
-    # Stretches that are equal as a whole need no closer look; of each such set one meets the others.
-    mixed = met.where("mixed")
-    alike = mixed.groupBy("seed", "a", "b").agg(F.count("*").alias("n"), F.min(F.struct("row", "span")).alias("one"))
-    whole = met.where("not mixed").select("row", "span").union(
-        mixed.join(alike.where("n > 1"), ["seed", "a", "b"]).select("row", "span"))
-    open_spans = alike.select("one.*").groupBy("row").agg(F.collect_list("span").alias("spans"))
-    passages = texts.join(open_spans, "row").dropDuplicates(["row"]).mapInArrow(
-        partial(_passages, length=length), "row long, a long, b long, start long")
-    passages = stored(passages, "passages")
-    twice = passages.groupBy("a", "b").agg(F.count("*").alias("n")).where("n > 1")
-    single = passages.join(twice, ["a", "b"]).select("row", (F.col("start") * (1 << 20) + 1).alias("span"))
-    return whole.union(single).groupBy("row").agg(F.collect_set("span").alias("spans"))
+    samples = texts.mapInArrow(partial(_samples, length=length), "seed long, name long, row long, span long, again boolean, many boolean")
+    met = stored(
+        samples.repartition("seed").sortWithinPartitions("seed", "name").mapInArrow(_meet, "seed long, row long, span long, known int"), "stretches")
+    still_open = met.where(F.col("known").bitwiseAND(F.lit(OPEN)) > 0).groupBy("row").agg(F.collect_list(F.struct("seed", "span", "known")).alias("spans"))
+    compared = (
+        texts.join(still_open, "row").select("row", "text", "spans")
+        .mapInArrow(partial(_stretches, length=length), "seed long, stretch binary, row long, span long")
+        .repartition("seed").sortWithinPartitions("seed").mapInArrow(partial(_compare, length=length), "row long, span long")
+    )
+    repeated = met.where(F.col("known").bitwiseAND(F.lit(REPEATED)) > 0).select("row", "span")
+    return repeated.union(stored(compared, "passages")).groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:

@@ -1,5 +1,8 @@
 import random
 
+import pytest
+
+from farelake.llm import repeats
 from farelake.llm.repeats import cut_repeats, drop_repeats
 
 
@@ -20,7 +23,9 @@ def plainly_cut(texts, length):
     return out
 
 
-def test_matches_comparing_every_start(spark):
+@pytest.mark.parametrize("most_together", [1000, 2])
+def test_matches_comparing_every_start(spark, monkeypatch, most_together):
+    monkeypatch.setattr(repeats, "MOST_TOGETHER", most_together)
     rng = random.Random(5)
     # Made-up letters: shared passages, near and exact copies, periodic and very long stretches.
     text = lambda n: "".join(rng.choice("abcdefgh é") for _ in range(n))
