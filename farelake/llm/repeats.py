@@ -23,7 +23,8 @@ SEED_BYTES = 64
 PIECE = 1 << 19
 HASHES = 2
 #: A sample met in more surroundings than this is compared passage by passage.
-MOST_TOGETHER = 1000
+#: So many stretches take about 2.5 MB.
+MOST_TOGETHER = 8192
 ROWS_AT_ONCE = 500_000
 #: What is known of a sampled stretch.
 REPEATED, OPEN, CROWDED = 1, 2, 4
@@ -169,7 +170,7 @@ def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
 
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Name every passage of the open stretches; of equal neighbours in sorted order both are repeated."""
-    rolling = _Rolling(2 * PIECE + 2 * MOST_TOGETHER * length)
+    rolling = _Rolling(PIECE + 2 * length)
     for table in _whole_groups(batches, "seed", PIECE // (2 * length)):
         stretches, seed = table.column("stretch").combine_chunks(), table.column("seed").to_numpy()
         row, span = table.column("row").to_numpy(), table.column("span").to_numpy()
@@ -179,7 +180,8 @@ def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         short = np.flatnonzero(sizes < length)
         named = [seed[short] * 31 ^ np.array([int.from_bytes(stretches[i].as_py(), "little", signed=True) for i in short.tolist()], np.int64)]
         owner, offset = [short], [np.zeros(len(short), np.int64)]
-        for piece in np.array_split(np.flatnonzero(sizes >= length), 1 + len(data) // PIECE):
+        whole = np.flatnonzero(sizes >= length)
+        for piece in np.split(whole, np.flatnonzero(np.diff(starts[whole] // PIECE)) + 1):
             if len(piece):
                 base, count = starts[piece[0]], span[piece] & (1 << 20) - 1
                 within = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
