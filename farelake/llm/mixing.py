@@ -59,7 +59,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple, f
             .withColumn("_all", F.col("_cap") * F.col("_w_left") <= weight * F.col("_cap_left"))
             .withColumn("_rest", F.col("_up") - F.sum(F.when(F.col("_all"), F.col("_cap")).otherwise(0)).over(family))
             .withColumn("_rest_w", F.sum(F.when(F.col("_all"), 0).otherwise(weight)).over(family))
-            .select(*keys, F.when(F.col("_all"), F.col("_cap")).otherwise(weight * F.col("_rest") / F.col("_rest_w")).alias("_budget"))
+            .select(*keys, F.when(F.col("_all"), F.col("_cap")).otherwise(F.try_divide(weight * F.col("_rest"), F.col("_rest_w"))).alias("_budget"))
         )
         nodes = nodes.drop("_budget").join(children, keys)
     return nodes.select(*leaves.columns, "_budget")
@@ -86,9 +86,10 @@ def mix_sources(
     sizes = stored(keyed.select(*keys, F.col(id_col).alias("_id"), word_count(text_col).alias("_n")), "mix-sizes")
     leaves = sizes.groupBy(*keys).agg(F.sum("_n").alias("_tokens"))
     whole = F.sum("_tokens").over(Window.partitionBy()) * F.lit(share)
+    epochs_taken = F.try_divide("_budget", "_tokens")
     plan = leaf_budgets(leaves.withColumn("_wanted", whole), keys, weights, F.col("_wanted"), epochs).select(
-        *keys, F.when(F.col("_tokens") > 0, F.floor(F.col("_budget") / F.col("_tokens"))).otherwise(1).alias("_full"),
-        (F.col("_budget") - F.floor(F.col("_budget") / F.col("_tokens")) * F.col("_tokens")).alias("_part"),
+        *keys, F.when(F.col("_tokens") > 0, F.floor(epochs_taken)).otherwise(1).alias("_full"),
+        (F.col("_budget") - F.floor(epochs_taken) * F.col("_tokens")).alias("_part"),
     )
     plan = stored(plan, "mix-plan")
     order = F.xxhash64(F.lit(seed), "_full", "_id")

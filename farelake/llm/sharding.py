@@ -19,7 +19,7 @@ def shard_evenly(
     Each source's rows are shuffled by a seeded hash and placed at equal
     distances between 0 and 1, from a starting point of the source's own. Cut at
     equal row counts, every stretch of that line holds each source in its share
-    of the whole, to within a row or two. Row counts differ by at most one.
+    of the whole, to within a few rows. Row counts differ by at most one.
 
     Null sources form a source of their own; null ids and repeated rows are
     placed like others; an empty table stays empty. Existing columns named

@@ -22,7 +22,7 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 #: White space and what follows it: always whole words, unless a text has white space of other kinds.
 PART = re.compile(r"[ \n\t\r]*[^ \n\t\r]+|[ \n\t\r]+")
 OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
-GAP = regex.compile(r"\S\s")
+GAP, LAST_GAP = regex.compile(r"\S\s"), regex.compile(r"(?r)\S\s")
 CHUNK = 1 << 16
 CONTEXT_TOKENS = 1024
 MOST_KEPT = 500_000
@@ -119,9 +119,7 @@ class TokenCounter(dict):
         first = GAP.search(text)
         if not first:
             return ChunkMap(text)
-        at, last = first.start() + 1, len(text) - 1
-        while not (text[last].isspace() and not text[last - 1].isspace()):
-            last -= 1
+        at, last = first.start() + 1, LAST_GAP.search(text).start() + 1
         return ChunkMap(text[:at], self._words(text[at:last]), text[last:])
 
     def compose(self, left: ChunkMap, right: ChunkMap) -> ChunkMap:
