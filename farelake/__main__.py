@@ -52,10 +52,12 @@ def main(argv: list[str] | None = None) -> int:
     from farelake.streaming.ingest_stream import ingest_available, read_landed
 
     if args.command == "ingest":
-        from farelake.plans.ingest import apply_landed_runs
+        from farelake.plans.ingest import ingest_new_runs
 
-        result = apply_landed_runs(spark, read_landed(spark, args.landing), args.lake, args.manifests)
-        return 0 if result.ok else 1
+        result = ingest_new_runs(
+            spark, read_landed(spark, args.landing), args.lake, args.manifests, f"{args.manifests}/_handled_runs"
+        )
+        return 0 if result is None or result.ok else 1
     if args.command == "build":
         from farelake.plans.build import build_marts_gated
 

@@ -58,7 +58,8 @@ def timestamp_sql(name: str, allow_offset: bool = False) -> str:
     (fractions) go through the regular expression.
     """
     c = _q(name)
-    shape = _shape_sql(c, {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}, (1, 19))
+    # The last character is tested too: "$" in a pattern would let a final line break pass.
+    shape = _shape_sql(c, {5: "-", 8: "-", 11: "T", 14: ":", 17: ":"}, (1, 19, -1))
     if allow_offset:
         offset = _shape_sql(c, {20: "+", 23: ":"}, (21, 22, 24, 25))
         plain = f"(length({c}) = 19 OR (length({c}) = 25 AND {offset}))"
@@ -122,9 +123,10 @@ def exact_rounded_mean(x, places: int) -> Column:
 
     Values are summed as decimals with six places, so the result does not
     depend on summation order (and hence not on partitioning), and a mean
-    that is exactly on a half step always rounds away from zero.
+    that is exactly on a half step always rounds away from zero. A value too
+    large for such a decimal takes no part in the mean.
     """
-    return F.round(F.avg(_c(x).cast("decimal(38,6)")), places).cast("double")
+    return F.round(F.avg(_c(x).try_cast("decimal(38,6)")), places).cast("double")
 
 
 def is_midnight(ts) -> Column:

@@ -29,12 +29,17 @@ def _price_figures():
         F.count(F.lit(1)).alias("observations"),
         F.min("price").alias("min_price"),
         F.avg("price").alias("avg_price"),
+        F.avg(F.col("price").try_cast("decimal(38,6)")).alias("_exact_mean"),
     ]
 
 
 def _rank_by_avg(df: DataFrame, within: str = "route") -> DataFrame:
-    """Rank groups of a route by average fare; equal means share a rank."""
-    w = Window.partitionBy(within).orderBy(F.col("avg_price").asc())
+    """Rank groups of a route by average fare; equal means share a rank.
+
+    The rank compares means of decimal sums, which do not depend on the order
+    in which fares were added.
+    """
+    w = Window.partitionBy(within).orderBy(F.col("_exact_mean").asc())
     return df.withColumn("price_rank", F.rank().over(w))
 
 
@@ -83,6 +88,7 @@ def weekday_lead_heatmap(fact: DataFrame, bucket_days: int = LEAD_BUCKET_DAYS) -
         _priced(fact)
         .groupBy("route", "depart_day_of_week", lead_bucket(bucket_days).alias("lead_bucket"))
         .agg(*_price_figures())
+        .drop("_exact_mean")
     )
 
 
@@ -186,21 +192,20 @@ def route_price_quantiles_approx(fact: DataFrame, accuracy: int = 10000) -> Data
     )
 
 
-def distinct_observations_approx(bronze: DataFrame, rsd: float = 0.003) -> DataFrame:
-    """Raw rows and approximate distinct observations per pull day (HyperLogLog++).
+def distinct_observations_approx(bronze: DataFrame, lg_registers: int = 14) -> DataFrame:
+    """Raw rows and approximate distinct observations per pull day (HyperLogLog sketch).
 
-    The default precision (2^18 registers, about 200 KB of sketch per day)
-    keeps register collisions rare even for days with only a handful of
-    observations, where a single collision would already be a large
-    relative error; sketches merge map-side, so no tuple is shuffled.
+    The sketch keeps small sets as they are, so days with a handful of
+    observations are counted almost exactly; for large ones 2^14 registers
+    give a standard error under one percent. Sketches merge map-side, so no
+    tuple is shuffled.
     """
-    observation = F.struct(
-        "origin_requested", "destination_requested", "depart_date", "found_at", "value",
-        "number_of_changes",
-    )
+    parts = ["origin_requested", "destination_requested", "depart_date", "found_at", "value", "number_of_changes"]
+    # Hashing skips nulls, so which parts are null is hashed as well.
+    observation = F.xxhash64(*parts, F.array(*(F.col(p).isNull() for p in parts)))
     return bronze.groupBy("pull_date").agg(
         F.count(F.lit(1)).alias("bronze_rows"),
-        F.approx_count_distinct(observation, rsd).alias("distinct_observations"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(observation, lg_registers)).alias("distinct_observations"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from farelake.operators.sizing import global_row_number
 
-AIRPORT_CODE = r"^[A-Z]{3}$"
+AIRPORT_CODE = r"^[A-Z]{3}\z"
 
 # Fixed parameters of the daily pull request.
 REQUEST_CURRENCY = "usd"

@@ -66,7 +66,7 @@ def type_observations(bronze: DataFrame) -> DataFrame:
         parse_date("return_date").alias("return_date"),
         F.col("number_of_changes").alias("stops"),
         parse_timestamp("found_at").alias("found_at"),
-        F.col("distance").cast("int").alias("distance_km"),
+        F.col("distance").try_cast("int").alias("distance_km"),
         parse_date("pull_date").alias("pull_date"),
         parse_timestamp("pulled_at_utc", allow_offset=True).alias("pulled_at_utc"),
         F.col("raw_json"),

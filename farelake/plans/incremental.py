@@ -324,6 +324,11 @@ def incremental_daily_refresh(
     runs can change are recomputed; the six staging checks then run over the
     persisted staging table (a scan, no re-typing or dedup shuffle), and
     only if they pass are the same partitions of both marts replaced.
+
+    Before the lake changes, the landed days and their old rows are added to a
+    list of pending work beside the marts. It is emptied once the marts are
+    written, so days held back by a failed gate, or left over from a run that
+    stopped, are refreshed by the next run that passes.
     Returns ``(report, recomputed_days)``.
     """
     from farelake.operators.marts import fact_price_observations
@@ -332,10 +337,14 @@ def incremental_daily_refresh(
     from farelake.plans.ingest import apply_landed_runs
 
     landed = [r[0] for r in responses.select("pull_date").distinct().collect()]
-    old_rows = cut_lineage(read_bronze(spark, lake_root).filter(F.col("pull_date").isin(landed)))
-    result = apply_landed_runs(spark, responses, lake_root, manifest_root)
+    pending_days, pending_rows = f"{marts_root}/_pending_days", f"{marts_root}/_pending_rows"
+    old = read_bronze(spark, lake_root).filter(F.col("pull_date").isin(landed)).withColumn("raw_json", F.lit(""))
+    old.write.mode("append").parquet(pending_rows)
+    spark.createDataFrame([(d,) for d in landed], "pull_date string").write.mode("append").parquet(pending_days)
+    apply_landed_runs(spark, responses, lake_root, manifest_root)
     lake_now = read_bronze(spark, lake_root)
-    days = affected_summary_days(lake_now, old_rows, result.replaced_days)
+    touched = sorted(r[0] for r in spark.read.schema("pull_date string").parquet(pending_days).distinct().collect())
+    days = affected_summary_days(lake_now, spark.read.schema(old.schema).parquet(pending_rows), touched) if touched else []
     refresh_staging_days(lake_now, staging_root, days)
 
     staging = read_staging_table(spark, staging_root)
@@ -349,6 +358,8 @@ def incremental_daily_refresh(
             _write_partitions(fact, f"{marts_root}/{FACT_TABLE}", STAGING_PARTITION, days, fact.schema)
             summary = cut_lineage(route_daily_summary(touched))
             _write_partitions(summary, f"{marts_root}/{SUMMARY_TABLE}", SUMMARY_PARTITION, days, summary.schema)
+        for path, schema in ((pending_days, "pull_date string"), (pending_rows, old.schema)):
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
         results = {}
         for table in (FACT_TABLE, SUMMARY_TABLE):
             marts = spark.read.parquet(f"{marts_root}/{table}")

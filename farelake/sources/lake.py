@@ -62,7 +62,7 @@ def write_manifests(manifests: DataFrame, root: str) -> None:
     """Write one JSON manifest per pull day; a later write replaces that day's record."""
     (
         manifests.select(*[f.name for f in MANIFEST.fields])
-        .coalesce(1)
+        .repartition("pull_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pull_date")

@@ -1,8 +1,12 @@
 import pytest
 
+from farelake.operators.marts import fact_price_observations, route_daily_summary
 from farelake.operators.staging import stage_observations
 from farelake.plans import incremental as inc
-from farelake.schemas import BRONZE
+from farelake.plans.build import FACT_TABLE, SUMMARY_TABLE
+from farelake.plans.ingest import seed_lake
+from farelake.schemas import BRONZE, RESPONSES
+from farelake.sources.lake import read_bronze
 from farelake.sources.workspace import fresh_dir
 from tests.oracle import assert_same
 
@@ -44,11 +48,6 @@ def test_merge_order_does_not_matter(spark):
 def test_incremental_daily_job_keeps_persisted_tables_equal_to_rebuilds(spark):
     from pyspark.sql import functions as F
 
-    from farelake.operators.marts import fact_price_observations, route_daily_summary
-    from farelake.plans.build import FACT_TABLE, SUMMARY_TABLE
-    from farelake.plans.ingest import seed_lake
-    from farelake.schemas import RESPONSES
-    from farelake.sources.lake import read_bronze
 
     # Made-up clean lake: two pull days of one route, and landed runs that replace
     # day two (withdrawing one record, re-serving another) and add day three.
@@ -99,3 +98,32 @@ def test_incremental_daily_job_keeps_persisted_tables_equal_to_rebuilds(spark):
 def test_incremental_daily_report_equals_the_full_job(spark, which, request):
     d = request.getfixturevalue(which)
     assert_same(inc.incremental_daily_refresh_from_tables(spark, d), inc.INCREMENTAL_DAILY_REFRESH_SQL, d)
+
+
+def test_days_held_back_by_a_failed_gate_are_refreshed_later(spark):
+    def record(value, found):
+        return f'{{"value":{value},"depart_date":"2026-09-30","found_at":"{found}","number_of_changes":0}}'
+
+    def run(day, hour, currency, *records):
+        body = '{"success":true,"data":[' + ",".join(records) + "]}"
+        return spark.createDataFrame([(1, "JFK", "LHR", currency, 200, body, f"{day}T{hour}:00:00+00:00", day)], RESPONSES)
+
+    lake, staging_root, marts_root, manifests = (fresh_dir(spark, n) for n in ("lake", "staging", "marts", "manifests"))
+    old = [("JFK", "LHR", 100.0, "usd", "2026-09-30", None, 0, "2026-08-01T10:00:00", None, "{}", "2026-08-02T15:00:00+00:00", "2026-08-02")]
+    seed_lake(spark.createDataFrame(old, BRONZE), lake)
+    inc.write_persisted_tables(read_bronze(spark, lake), staging_root, marts_root)
+    # The run of the 3rd fails the currency check; its day is pulled again after the 4th has landed.
+    pulls = [
+        run("2026-08-03", "15", "eur", record(300, "2026-08-02T11:00:00")),
+        run("2026-08-04", "15", "usd", record(400, "2026-08-03T09:00:00")),
+        run("2026-08-03", "18", "usd", record(300, "2026-08-02T11:00:00")),
+    ]
+    failed = [
+        {r["status"] for r in inc.incremental_daily_refresh(spark, p, lake, manifests, staging_root, marts_root)[0].collect()} != {"pass"}
+        for p in pulls
+    ]
+    assert failed == [True, True, False]
+    want = route_daily_summary(stage_observations(read_bronze(spark, lake)))
+    got = spark.read.parquet(f"{marts_root}/{SUMMARY_TABLE}").select(*want.columns)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+    assert want.count() == 3
