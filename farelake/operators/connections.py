@@ -26,9 +26,7 @@ from farelake.functions.columns import parse_date, shift_days
 from farelake.operators.sizing import broadcast_if_small
 from farelake.sources.workspace import cut_lineage
 
-# Positioning hubs the single-route comparison considers by default:
-# transatlantic KEF, DUB, LIS, LGW; transpacific ICN, TPE, NRT;
-# latin america MEX, BOG, LIM, FLL.
+# Positioning hubs the single-route comparison considers by default.
 DEFAULT_HUBS = ("KEF", "DUB", "LIS", "LGW", "ICN", "TPE", "NRT", "MEX", "BOG", "LIM", "FLL")
 DEFAULT_ORIGIN = "DTW"
 DEFAULT_DESTINATION = "LHR"
