@@ -1,34 +1,122 @@
-"""Score documents with a stupid-backoff language model counted over the whole corpus."""
+"""Score documents with a stupid-backoff language model counted over the whole corpus.
+
+The count tables are partitioned by the n-grams' hashes. Documents meet them in
+batches: a batch sends each n-gram it holds once, however often it occurs, and
+gets the corpus-wide counts back in the same order. No row per word is shuffled.
+"""
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents, row_key, stored
+from farelake.llm.common import documents, row_key, word_runs
 
 BACKOFF = 0.4
 ORDER = 2
+#: Bytes of text that are scored together, and whose n-grams one part of the count tables holds.
+BATCH_BYTES = 8 << 20
 
 
-def gram_rows(docs: DataFrame, order: int, id_col: str, text_col: str) -> DataFrame:
-    """Each document's words with their left neighbours, as hashes, and how often they occur so.
+class NGrams:
+    """All n-grams of some texts, n from 0 to ``order``, named by 64-bit hashes.
 
-    ``g1`` is the word, ``gN`` the last N words up to it, ``xN`` the N - 1 words
-    before it. At a text's beginning the longer ones are null.
+    ``names[n, i]`` is the n-gram that ends in word i, if ``there[n, i]``. The
+    empty n-gram is counted once per word: it is what single words follow.
     """
-    words = F.filter(F.split(F.lower(F.coalesce(text_col, F.lit(""))), r"\s+"), lambda w: w != "")
-    hashed = lambda n, end: F.when(F.col("_i") >= n, F.xxhash64(F.slice("_words", F.col("_i") - n + 1, end)))
-    rows = (
-        docs.select(row_key(id_col, text_col).alias("row"), words.alias("_words"))
-        .where(F.size("_words") > 0)
-        .select("row", "_words", F.explode(F.sequence(F.lit(1), F.size("_words"))).alias("_i"))
-        .select("row", *(hashed(n, n).alias(f"g{n}") for n in range(1, order + 1)), *(hashed(n, n - 1).alias(f"x{n}") for n in range(2, order + 1)))
+
+    def __init__(self, texts: pa.ChunkedArray, order: int) -> None:
+        hashed, self.lengths = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
+        for k, text in enumerate(texts):
+            for words in word_runs((text.as_py() or "").lower().encode()):
+                hashed.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+                self.lengths[k] += len(words)
+        words = np.concatenate(hashed)
+        self.text = np.repeat(np.arange(len(texts)), self.lengths)
+        place = np.arange(len(words)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        self.there = np.array([place >= n - 1 for n in range(order + 1)])
+        self.names = np.zeros((order + 1, len(words)), np.uint64)
+        for n in range(1, order + 1):
+            name = np.roll(self.names[n - 1], 1) * np.uint64(0x9E3779B97F4A7C15) + words
+            name = (name ^ name >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+            self.names[n] = name ^ name >> np.uint64(32)
+        flat = self.names[self.there]
+        self.sorting = np.argsort(flat, kind="stable")
+        flat = flat[self.sorting]
+        self.new = np.ones(len(flat), bool)
+        self.new[1:] = flat[1:] != flat[:-1]
+        self.distinct = flat[self.new]
+
+    def times(self) -> np.ndarray:
+        """For each distinct n-gram twice its count, plus one if several texts hold it."""
+        first = np.flatnonzero(self.new)
+        end = np.append(first[1:], len(self.new))[:len(first)]
+        text = np.broadcast_to(self.text, self.names.shape)[self.there][self.sorting]
+        return (end - first) * 2 + (text[first] != text[end - 1])
+
+    def spread(self, values: np.ndarray) -> np.ndarray:
+        """Values of the distinct n-grams, laid out like ``names``; 0 where there is none."""
+        flat = np.zeros(len(self.new), values.dtype)
+        flat[self.sorting] = values[np.cumsum(self.new) - 1]
+        out = np.zeros(self.names.shape, values.dtype)
+        out[self.there] = flat
+        return out
+
+
+def _held(docs: pa.Table, order: int, parts: int) -> pa.Table:
+    """The n-grams of a batch of documents and their counts, cut by ranges of hashes."""
+    grams = NGrams(docs.column("text"), order)
+    times = grams.times()
+    starts = np.array([(k << 64) // parts for k in range(parts)], np.uint64)
+    cuts = np.append(np.searchsorted(grams.distinct, starts), len(times)).tolist()
+    rows = [
+        (part, grams.distinct[a:b].tobytes(), times[a:b].tobytes())
+        for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b
+    ]
+    part, names, counts = zip(*rows, strict=True) if rows else ((), (), ())
+    batch = [docs.column("batch")[0].as_py()] * len(rows)
+    return pa.table([pa.array(part, pa.int64()), pa.array(batch, pa.int64()), pa.array(names, pa.binary()), pa.array(counts, pa.binary())], ["part", "batch", "names", "times"])
+
+
+def _counted(held: pa.Table) -> pa.Table:
+    """Add up one part of the count tables and answer every batch in the order it asked."""
+    names, times = (
+        [np.frombuffer(x.as_buffer(), kind) for x in held.column(c)] for c, kind in (("names", np.uint64), ("times", np.int64))
     )
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("times"))
+    _, which, batches = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+    asked = np.concatenate(times)
+    total = np.zeros(len(batches), np.int64)
+    np.add.at(total, which, asked >> 1)
+    shared = batches > 1
+    shared[which[asked & 1 > 0]] = True
+    answers = np.split((total * 2 + shared)[which], np.cumsum([len(n) for n in names])[:-1])
+    return pa.table([held.column("batch"), held.column("part"), pa.array([a.tobytes() for a in answers], pa.binary())], ["batch", "part", "counts"])
+
 
+def _scored(docs: pa.Table, counts: pa.Table, order: int) -> pa.Table:
+    """Mean log probability of each text's words."""
+    grams = NGrams(docs.column("text"), order)
+    answers = [np.frombuffer(x.as_buffer(), np.int64) for x in counts.sort_by("part").column("counts")]
+    known = grams.spread(np.concatenate([np.zeros(0, np.int64), *answers]))
+    total, shared = known >> 1, known & 1 > 0
+    shared[1] = True
+    word, left = np.zeros(len(grams.text)), np.ones(len(grams.text), bool)
+    for n in range(order, 0, -1):
+        use = left & shared[n]
+        word[use] += np.log(total[n][use] / np.roll(total[n - 1], 1)[use])
+        left &= ~use
+        word[left] += np.log(BACKOFF)
+    sums = np.bincount(grams.text, weights=word, minlength=docs.num_rows)
+    score = pa.array(sums / np.maximum(grams.lengths, 1), mask=grams.lengths == 0)
+    return pa.table([docs.column("id"), pa.array(grams.lengths), score], ["id", "n_words", "score"])
 
-def score_documents(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+
+def score_documents(
+    docs: DataFrame, order: int = ORDER, id_col: str = "doc_id", text_col: str = "text", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """``docs`` ids with ``n_words`` and ``score``, the mean log probability of their words.
 
     A word's probability is the count of the longest n-gram that ends in it over
@@ -36,26 +124,23 @@ def score_documents(docs: DataFrame, order: int = ORDER, id_col: str = "doc_id",
     ``order``. Only n-grams that at least two documents hold are used, so that
     no text vouches for itself; single words always count.
 
-    A text without words scores null. Rows with the same id and text count as
-    one document's text read twice, and each gets that document's score.
+    Null and empty texts have no words and score null. Every row is a document
+    of its own, repeated rows too. An empty table gives an empty result; other
+    columns are ignored.
     """
-    rows = stored(gram_rows(docs, order, id_col, text_col), "grams")
-    counts = {
-        n: rows.where(f"g{n} is not null").groupBy(f"g{n}").agg(F.sum("times").alias("n"), (F.min("row") != F.max("row")).alias("shared"))
-        for n in range(1, order + 1)
-    }
-    all_words = F.broadcast(rows.agg(F.sum("times").alias("all_words")))  # one row
-    scored = rows
-    for n in range(2, order + 1):
-        known = counts[n].where("shared").select(f"g{n}", F.col("n").alias(f"n{n}"))
-        before = counts[n - 1].select(F.col(f"g{n - 1}").alias(f"x{n}"), F.col("n").alias(f"b{n}"))
-        scored = scored.join(known, f"g{n}", "left").join(before, f"x{n}", "left")
-    scored = scored.join(counts[1].select("g1", F.col("n").alias("n1")), "g1").crossJoin(all_words)
-    steps = [F.log(F.col(f"n{n}") / F.col(f"b{n}")) + (order - n) * F.log(F.lit(BACKOFF)) for n in range(order, 1, -1)]
-    word = F.coalesce(*steps, F.log(F.col("n1") / F.col("all_words")) + (order - 1) * F.log(F.lit(BACKOFF)))
-    sums = scored.groupBy("row").agg(F.sum("times").alias("n_words"), (F.sum(word * F.col("times")) / F.sum("times")).alias("score"))
-    keyed = docs.select(F.col(id_col), row_key(id_col, text_col).alias("row"))
-    return keyed.join(sums, "row", "left").select(id_col, F.coalesce("n_words", F.lit(0)).alias("n_words"), "score")
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    batches = size // batch_bytes + 1
+    rows = docs.select(
+        F.pmod(row_key(id_col, text_col), F.lit(batches).cast("long")).alias("batch"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
+    )
+    by_batch = rows.groupBy("batch")
+    counts = (
+        by_batch.applyInArrow(lambda held: _held(held, order, batches), "part long, batch long, names binary, times binary")
+        .groupBy("part").applyInArrow(_counted, "batch long, part long, counts binary")
+    )
+    scored = by_batch.cogroup(counts.groupBy("batch")).applyInArrow(
+        lambda held, known: _scored(held, known, order), f"id {rows.schema['id'].dataType.simpleString()}, n_words long, score double")
+    return scored.withColumnRenamed("id", id_col)
 
 
 def language_scores_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

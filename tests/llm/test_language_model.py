@@ -2,6 +2,7 @@ from collections import Counter
 from math import log
 
 import pytest
+from pyspark.sql import functions as F
 
 from farelake.llm.language_model import score_documents
 
@@ -28,11 +29,19 @@ def plain_scores(texts, order):
     return out
 
 
-@pytest.mark.parametrize("order", [2, 3])
-def test_scores_match_counting_by_hand(spark, order):
+@pytest.mark.parametrize(("order", "batch_bytes"), [(1, 1 << 20), (2, 1 << 20), (2, 40), (3, 40)])
+def test_scores_match_counting_by_hand(spark, order, batch_bytes):
     # Made-up sentences, with empty, repeated and one-word texts.
     texts = ["the boat left the quay", "The boat left at dawn", "a boat", None, " ", "dawn", "the the the the", "a boat left the quay at dawn"]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    found = {r["doc_id"]: (r["n_words"], r["score"]) for r in score_documents(docs, order).collect()}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3).withColumn("batch", F.lit("other"))
+    found = {r["doc_id"]: (r["n_words"], r["score"]) for r in score_documents(docs, order, batch_bytes=batch_bytes).collect()}
     for i, (n, score) in enumerate(plain_scores(texts, order)):
         assert found[i] == (n, None if score is None else pytest.approx(score))
+
+
+def test_repeated_rows_and_an_empty_table(spark):
+    docs = spark.createDataFrame([(1, "low tide"), (1, "low tide"), (None, "low tide"), (None, None)], "doc_id long, text string")
+    found = score_documents(docs).collect()
+    assert sorted((r["n_words"] for r in found)) == [0, 2, 2, 2]
+    assert all(r["score"] == pytest.approx(log(0.4 * 3 / 6) / 2) for r in found if r["n_words"])
+    assert score_documents(docs.limit(0)).count() == 0
