@@ -316,6 +316,7 @@ def incremental_daily_refresh(
     manifest_root: str,
     staging_root: str,
     marts_root: str,
+    manifest_days: list[str] | None = None,
 ):
     """The daily job for a large lake: ingest, refresh affected staging days, gate, refresh marts.
 
@@ -341,7 +342,7 @@ def incremental_daily_refresh(
     old = read_bronze(spark, lake_root).filter(F.col("pull_date").isin(landed)).withColumn("raw_json", F.lit(""))
     old.write.mode("append").parquet(pending_rows)
     spark.createDataFrame([(d,) for d in landed], "pull_date string").write.mode("append").parquet(pending_days)
-    apply_landed_runs(spark, responses, lake_root, manifest_root)
+    apply_landed_runs(spark, responses, lake_root, manifest_root, manifest_days)
     lake_now = read_bronze(spark, lake_root)
     touched = sorted(r[0] for r in spark.read.schema("pull_date string").parquet(pending_days).distinct().collect())
     days = affected_summary_days(lake_now, spark.read.schema(old.schema).parquet(pending_rows), touched) if touched else []

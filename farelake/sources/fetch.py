@@ -104,12 +104,20 @@ def fetch_and_land(
     pull_date: str,
     concurrency: int = 8,
 ) -> DataFrame:
-    """Fetch a run, append it to the landing folder once, and return the landed run."""
+    """Fetch a run, append it to the landing folder once, and return the landed run.
+
+    A run that has already landed is returned as it is, without calling the service.
+    """
     from farelake.sources.lake import append_landed
 
-    append_landed(fetch_responses(requests, transport, pulled_at_utc, pull_date, concurrency), landing_dir)
     spark = requests.sparkSession
-    landed = spark.read.schema(RESPONSES).parquet(landing_dir)
-    return landed.filter(
-        (F.col("pull_date") == pull_date) & (F.col("pulled_at_utc") == pulled_at_utc)
-    ).select(*[f.name for f in RESPONSES.fields])
+    append_landed(spark.createDataFrame([], RESPONSES), landing_dir)  # so that the folder exists
+
+    def landed() -> DataFrame:
+        return spark.read.schema(RESPONSES).parquet(landing_dir).filter(
+            (F.col("pull_date") == pull_date) & (F.col("pulled_at_utc") == pulled_at_utc)
+        ).select(*[f.name for f in RESPONSES.fields])
+
+    if landed().isEmpty():
+        append_landed(fetch_responses(requests, transport, pulled_at_utc, pull_date, concurrency), landing_dir)
+    return landed()
