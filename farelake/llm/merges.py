@@ -7,6 +7,9 @@ followed from left to right, remembering only the last piece.
 
 from __future__ import annotations
 
+from itertools import repeat
+from operator import add
+
 NEVER = float("inf")
 
 
@@ -24,20 +27,22 @@ class MergeRules:
 
     def _merge(self, text) -> tuple[list, list, list]:
         """The pieces, and how the first and the last piece grew: each with the rank that ends it."""
-        parts, left, right = [text[i:i + 1] for i in range(len(text))], [], []
-        ranks = [self.order.get(a + b, NEVER) for a, b in zip(parts, parts[1:], strict=False)]
+        rank = self.order.get
+        parts = list(text) if isinstance(text, str) else [text[i:i + 1] for i in range(len(text))]
+        ranks = list(map(rank, map(add, parts, parts[1:]), repeat(NEVER)))
+        left, right = [], []
         while ranks and (best := min(ranks)) < NEVER:
             at = ranks.index(best)
             if at == 0:
                 left.append((parts[0], best))
-            if at == len(ranks) - 1:
-                right.append((parts[-1], best))
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del ranks[at]
+            if at == len(ranks):
+                right.append((parts[-1], best))
+            parts[at] = joined = parts[at] + parts.pop(at + 1)
             if at:
-                ranks[at - 1] = self.order.get(parts[at - 1] + parts[at], NEVER)
+                ranks[at - 1] = rank(parts[at - 1] + joined, NEVER)
             if at < len(ranks):
-                ranks[at] = self.order.get(parts[at] + parts[at + 1], NEVER)
+                ranks[at] = rank(joined + parts[at + 1], NEVER)
         return parts, [*left, (parts[0], NEVER)], [*right, (parts[-1], NEVER)]
 
     def _grown(self, piece) -> tuple[bool, list, list]:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -68,10 +69,13 @@ class PieceEncoder(dict):
 
     def _packed(self, pieces: list[str]) -> bytes:
         ids, single = self.vocabulary.ids, self.vocabulary.byte_ids
-        out = []
+        out = array("i")
         for p in pieces:
-            out += (ids[p],) if p in ids else (single[b] for b in p.encode())
-        return np.array(out, np.int32).tobytes()
+            if p in ids:
+                out.append(ids[p])
+            else:
+                out.extend(single[b] for b in p.encode())
+        return out.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text. No piece spans the gap before a space, so words are encoded one by one."""
