@@ -376,7 +376,7 @@ WHERE t.origin = 'DTW' AND t.dest = 'LHR'
 ORDER BY savings DESC NULLS LAST
 """
 
-_ALL_ROUTES_BODY = f"""
+SPLITS_CTES = f"""
 WITH fares AS ({_DATED_FARES_SQL}),
 hub_set AS (SELECT DISTINCT hub FROM hubs WHERE hub IS NOT NULL),
 splits AS (
@@ -393,9 +393,9 @@ splits AS (
 )
 """
 
-SPLIT_TICKETS_ALL_ROUTES_SQL = _ALL_ROUTES_BODY + "SELECT * FROM splits"
+SPLIT_TICKETS_ALL_ROUTES_SQL = SPLITS_CTES + "SELECT * FROM splits"
 
-HUB_SAVINGS_SUMMARY_SQL = _ALL_ROUTES_BODY + """
+HUB_SAVINGS_SUMMARY_SQL = SPLITS_CTES + """
 SELECT via_hub, count(*) AS options,
        count(*) FILTER (WHERE savings > 0) AS positive_options,
        count(DISTINCT (origin, dest)) AS through_routes,
@@ -403,7 +403,7 @@ SELECT via_hub, count(*) AS options,
 FROM splits GROUP BY via_hub
 """
 
-BEST_SPLIT_PER_DATE_SQL = _ALL_ROUTES_BODY + """,
+BEST_SPLIT_PER_DATE_SQL = SPLITS_CTES + """,
 ranked AS (
     SELECT *, row_number() OVER (PARTITION BY origin, dest, depart_date
                                  ORDER BY savings DESC, overnight_days, via_hub) AS rn,

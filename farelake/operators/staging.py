@@ -177,10 +177,9 @@ def bronze_cast_failures(bronze: DataFrame) -> DataFrame:
     )
 
 
-# DuckDB statement over the raw ``bronze_fares`` table giving the same
-# staging rows, used to test the Spark plan.
-_STAGE_TEMPLATE = r"""
-WITH typed AS (
+# DuckDB CTEs over the raw ``bronze_fares`` table: typed rows, and in ``kept``
+# those that can be staged.
+_STAGEABLE_TEMPLATE = r"""typed AS (
     SELECT origin_requested AS origin,
            destination_requested AS destination,
            value AS price,
@@ -208,7 +207,11 @@ kept AS (
             OR (return_text IS NOT NULL AND return_date IS NULL)
             OR (found_text IS NOT NULL AND found_at IS NULL)
             OR (pulled_text IS NOT NULL AND pulled_at_utc IS NULL))
-),
+)"""
+STAGEABLE_CTES = _STAGEABLE_TEMPLATE.replace("{source}", "bronze_fares")
+
+# The same staging rows as the Spark plan gives, used to test it.
+_STAGE_TEMPLATE = f"WITH {_STAGEABLE_TEMPLATE}" + r""",
 ranked AS (
     SELECT *,
            row_number() OVER (

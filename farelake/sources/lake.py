@@ -32,14 +32,14 @@ def read_bronze(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(BRONZE).parquet(root).select(*BRONZE_COLUMNS)
 
 
-def write_bronze(bronze: DataFrame, root: str) -> None:
-    """Write bronze rows, replacing exactly the pull days present in ``bronze``.
+def write_bronze(bronze: DataFrame, root: str, columns: Iterable[str] = BRONZE_COLUMNS) -> None:
+    """Write ``columns`` of bronze rows, replacing exactly the pull days present in ``bronze``.
 
     Dynamic partition overwrite swaps each day's folder and leaves the rest
     of the lake alone, so loading the same rows twice gives the same lake.
     """
     (
-        bronze.select(*BRONZE_COLUMNS)
+        bronze.select(*columns)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("pull_date")
