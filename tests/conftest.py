@@ -18,6 +18,11 @@ def spark():
         .appName("farelake-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        # Spark keeps the plans and metrics of past jobs on the driver's heap, even without its web page.
+        .config("spark.sql.ui.retainedExecutions", "5")
+        .config("spark.ui.retainedJobs", "20")
+        .config("spark.ui.retainedStages", "20")
+        .config("spark.ui.retainedTasks", "200")
         .config("spark.sql.adaptive.enabled", "true")
         # A zone far from UTC: results must not depend on it.
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
