@@ -2,11 +2,14 @@
 
 The count tables are partitioned by the n-grams' hashes. Documents meet them in
 batches: a batch sends each n-gram it holds once, however often it occurs, and
-gets the corpus-wide counts back in the same order. No row per word is shuffled.
+gets the corpus-wide counts back in the same order. No row per word is shuffled,
+and texts, names and counts travel compressed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -16,13 +19,34 @@ from pyspark.sql import functions as F
 from farelake.llm.common import documents, row_key, word_runs
 
 BACKOFF = 0.4
-ORDER = 2
+ORDER = 3
 #: Bytes of text that are scored together, and whose n-grams one part of the count tables holds.
 BATCH_BYTES = 8 << 20
 
 
+def packed(data: bytes) -> bytes:
+    """``data`` compressed, after its length."""
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpacked(data: pa.BinaryScalar) -> bytes:
+    """What ``packed`` was given."""
+    whole = data.as_py()
+    return pa.decompress(memoryview(whole)[8:], int.from_bytes(whole[:8], "little"), "zstd", asbytes=True)
+
+
+def packed_numbers(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes before all second ones, so that leading zeros take no room."""
+    return packed(numbers.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def unpacked_numbers(data: pa.BinaryScalar, kind: type) -> np.ndarray:
+    """What ``packed_numbers`` was given."""
+    return np.frombuffer(np.frombuffer(unpacked(data), np.uint8).reshape(8, -1).T.tobytes(), kind)
+
+
 class NGrams:
-    """All n-grams of some texts, n from 0 to ``order``, named by 64-bit hashes.
+    """All n-grams of some packed texts, n from 0 to ``order``, named by 64-bit hashes.
 
     ``names[n, i]`` is the n-gram that ends in word i, if ``there[n, i]``. The
     empty n-gram is counted once per word: it is what single words follow.
@@ -31,7 +55,7 @@ class NGrams:
     def __init__(self, texts: pa.ChunkedArray, order: int) -> None:
         hashed, self.lengths = [np.zeros(0, np.uint64)], np.zeros(len(texts), np.int64)
         for k, text in enumerate(texts):
-            for words in word_runs((text.as_py() or "").lower().encode()):
+            for words in word_runs(unpacked(text)):
                 hashed.append(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
                 self.lengths[k] += len(words)
         words = np.concatenate(hashed)
@@ -66,6 +90,13 @@ class NGrams:
         return out
 
 
+def _lowered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts in lower case, packed; null counts as empty."""
+    for batch in batches:
+        texts = pa.array([packed((t.as_py() or "").lower().encode()) for t in batch.column("text")], pa.binary())
+        yield pa.record_batch([batch.column("batch"), batch.column("id"), texts], ["batch", "id", "text"])
+
+
 def _held(docs: pa.Table, order: int, parts: int) -> pa.Table:
     """The n-grams of a batch of documents and their counts, cut by ranges of hashes."""
     grams = NGrams(docs.column("text"), order)
@@ -73,7 +104,7 @@ def _held(docs: pa.Table, order: int, parts: int) -> pa.Table:
     starts = np.array([(k << 64) // parts for k in range(parts)], np.uint64)
     cuts = np.append(np.searchsorted(grams.distinct, starts), len(times)).tolist()
     rows = [
-        (part, grams.distinct[a:b].tobytes(), times[a:b].tobytes())
+        (part, packed_numbers(np.diff(grams.distinct[a:b], prepend=np.uint64(0))), packed_numbers(times[a:b]))
         for part, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)) if a < b
     ]
     part, names, counts = zip(*rows, strict=True) if rows else ((), (), ())
@@ -83,9 +114,8 @@ def _held(docs: pa.Table, order: int, parts: int) -> pa.Table:
 
 def _counted(held: pa.Table) -> pa.Table:
     """Add up one part of the count tables and answer every batch in the order it asked."""
-    names, times = (
-        [np.frombuffer(x.as_buffer(), kind) for x in held.column(c)] for c, kind in (("names", np.uint64), ("times", np.int64))
-    )
+    names = [np.cumsum(unpacked_numbers(x, np.uint64), dtype=np.uint64) for x in held.column("names")]
+    times = [unpacked_numbers(x, np.int64) for x in held.column("times")]
     _, which, batches = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
     asked = np.concatenate(times)
     total = np.zeros(len(batches), np.int64)
@@ -93,13 +123,13 @@ def _counted(held: pa.Table) -> pa.Table:
     shared = batches > 1
     shared[which[asked & 1 > 0]] = True
     answers = np.split((total * 2 + shared)[which], np.cumsum([len(n) for n in names])[:-1])
-    return pa.table([held.column("batch"), held.column("part"), pa.array([a.tobytes() for a in answers], pa.binary())], ["batch", "part", "counts"])
+    return pa.table([held.column("batch"), held.column("part"), pa.array([packed_numbers(a) for a in answers], pa.binary())], ["batch", "part", "counts"])
 
 
 def _scored(docs: pa.Table, counts: pa.Table, order: int) -> pa.Table:
     """Mean log probability of each text's words."""
     grams = NGrams(docs.column("text"), order)
-    answers = [np.frombuffer(x.as_buffer(), np.int64) for x in counts.sort_by("part").column("counts")]
+    answers = [unpacked_numbers(x, np.int64) for x in counts.sort_by("part").column("counts")]
     known = grams.spread(np.concatenate([np.zeros(0, np.int64), *answers]))
     total, shared = known >> 1, known & 1 > 0
     shared[1] = True
@@ -133,13 +163,14 @@ def score_documents(
     rows = docs.select(
         F.pmod(row_key(id_col, text_col), F.lit(batches).cast("long")).alias("batch"), F.col(id_col).alias("id"), F.col(text_col).alias("text")
     )
-    by_batch = rows.groupBy("batch")
+    kind = rows.schema["id"].dataType.simpleString()
+    by_batch = rows.mapInArrow(_lowered, f"batch long, id {kind}, text binary").groupBy("batch")
     counts = (
         by_batch.applyInArrow(lambda held: _held(held, order, batches), "part long, batch long, names binary, times binary")
         .groupBy("part").applyInArrow(_counted, "batch long, part long, counts binary")
     )
     scored = by_batch.cogroup(counts.groupBy("batch")).applyInArrow(
-        lambda held, known: _scored(held, known, order), f"id {rows.schema['id'].dataType.simpleString()}, n_words long, score double")
+        lambda held, known: _scored(held, known, order), f"id {kind}, n_words long, score double")
     return scored.withColumnRenamed("id", id_col)
 
 

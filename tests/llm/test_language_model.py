@@ -4,7 +4,7 @@ from math import log
 import pytest
 from pyspark.sql import functions as F
 
-from farelake.llm.language_model import score_documents
+from farelake.llm.language_model import language_scores_from_tables, score_documents
 
 
 def plain_scores(texts, order):
@@ -41,7 +41,15 @@ def test_scores_match_counting_by_hand(spark, order, batch_bytes):
 
 def test_repeated_rows_and_an_empty_table(spark):
     docs = spark.createDataFrame([(1, "low tide"), (1, "low tide"), (None, "low tide"), (None, None)], "doc_id long, text string")
-    found = score_documents(docs).collect()
+    found = score_documents(docs, order=2).collect()
     assert sorted((r["n_words"] for r in found)) == [0, 2, 2, 2]
     assert all(r["score"] == pytest.approx(log(0.4 * 3 / 6) / 2) for r in found if r["n_words"])
     assert score_documents(docs.limit(0)).count() == 0
+
+
+def test_stored_documents_are_judged_by_phrases_of_three_words(spark, tmp_path):
+    # Made-up sentences: "the grey boat" is shared, and "grey boat" also follows other words.
+    texts = ["the grey boat left", "the grey boat sank", "a grey boat", "one grey boat", "the grey stone"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    found = {r["doc_id"]: r["score"] for r in language_scores_from_tables(spark, str(tmp_path)).collect()}
+    assert found == {i: pytest.approx(score) for i, (_, score) in enumerate(plain_scores(texts, 3))}
