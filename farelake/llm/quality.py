@@ -148,7 +148,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
 
     ``labels`` has ``id_col`` and ``quality`` (1: good). Above the bound the ids
     with the lowest hashes are taken, so the choice is the same on every run.
-    Null labels and null ids are left out; of several labels of an id the highest counts.
+    Null labels and null ids are left out; of several labels of an id the highest counts,
+    of several texts the last in byte order.
     """
     known = labels.select(F.col(id_col).alias("id"), (F.col("quality") == 1).alias("good")).where("id is not null and good is not null")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
@@ -158,7 +159,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
         .orderBy(F.xxhash64("id"), "id").limit(max_rows)
     )
     # At most max_rows ids and flags are broadcast.
-    rows = texts.join(F.broadcast(chosen), "id").mapInArrow(_slots, f"id {texts.schema['id'].dataType.simpleString()}, good boolean, slots binary")
+    one_each = texts.join(F.broadcast(chosen), "id").groupBy("id", "good").agg(F.max("text").alias("text"))
+    rows = one_each.mapInArrow(_slots, f"id {texts.schema['id'].dataType.simpleString()}, good boolean, slots binary")
     found = rows.repartition(1).mapInArrow(_fit_all, "weights binary, line array<double>").first()
     offset, slope, shift = found["line"]
     return QualityModel(np.frombuffer(found["weights"], np.float32), offset, slope, shift)

@@ -52,3 +52,16 @@ def test_classifier_tells_held_out_texts_apart(spark):
     scored = score_documents(docs, train(docs, labels)).where(held_out("doc_id")).collect()
     assert len(scored) > 40 and all((r["_score"] >= 0.3) == (r["doc_id"] % 3 > 0) for r in scored if r["doc_id"] != 900)
     assert score_documents(docs, train(docs, labels.limit(0))).where("_score between 0 and 1").count() == 402
+
+
+def test_an_id_with_many_rows_is_learnt_from_once(spark):
+    rng = random.Random(10)
+    # Made-up texts: plain sentences are good, those full of marks are not.
+    words = "boat left harbour grey stone seen nobody long quay dawn rope sail".split()
+    rows = [(i, " ".join(rng.choice(words) + "#" * (i % 2) for _ in range(20))) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).alias("quality"))
+    often = docs.where(~held_out("doc_id")).orderBy("doc_id").limit(1).select("doc_id", F.explode(F.sequence(F.lit(1), F.lit(300))).alias("n"))
+    more = docs.union(often.select("doc_id", F.concat(F.lit("A boat "), "n")))
+    once, many = train(docs, labels), train(more, labels)
+    assert np.array_equal(once.weights, many.weights) and (once.offset, once.slope, once.shift) == (many.offset, many.slope, many.shift)
