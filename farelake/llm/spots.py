@@ -5,13 +5,17 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from functools import partial
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents
+from farelake.llm.common import documents, stored
+from farelake.llm.components import component_roots
 
 #: Common words of English, German, French and Spanish, whose neighbourhood marks running text.
 ANCHORS = frozenset(
@@ -21,6 +25,8 @@ ANCHORS = frozenset(
     "con del el en las los no por se su y".split()
 )
 CHAIN = 2
+#: Jaccard similarity from which two fingerprints count as near-copies.
+NEAR = 0.8
 MARKS = ".,;:!?()[]\"'|*#&$%"
 
 
@@ -133,3 +139,71 @@ def fingerprints_and_edits(docs: DataFrame, id_col: str = "doc_id", text_col: st
 def fingerprints_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint all documents and measure how far an edit of a quarter moves each fingerprint."""
     return fingerprints_and_edits(documents(spark, tables_dir))
+
+
+def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        spots = [fingerprint(t.as_py() or "").tobytes() for t in batch.column("text")]
+        marks = np.fromiter(map(xxhash.xxh64_intdigest, spots), np.uint64, len(spots)).view(np.int64)
+        yield pa.record_batch([batch.column("id"), pa.array(marks), pa.array(spots, pa.binary())], ["id", "mark", "spots"])
+
+
+def _probes(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """The first spots of each fingerprint, for its own span of lengths and as guests for the next longer one.
+
+    Alike fingerprints share one of these: without them, too few are left.
+    Spans are a little wider than lengths may differ, so rounding loses no pair.
+    """
+    width = 1e-6 - log(least)
+    for batch in batches:
+        found = []
+        for mark, packed in zip(batch.column("mark").to_pylist(), batch.column("spots"), strict=True):
+            spots = np.frombuffer(packed.as_buffer(), np.uint32)
+            if n := len(spots):
+                span = int(log(n) / width)
+                first = spots[:n - ceil(least * n - 1e-9) + 1].tolist()
+                found += [(span + guest, spot, mark, n, bool(guest)) for guest in (0, 1) for spot in first]
+        if found:
+            yield pa.record_batch([pa.array(c) for c in zip(*found, strict=True)], ["span", "spot", "mark", "size", "guest"])
+
+
+def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs = zip(batch.column("a_spots"), batch.column("b_spots"), strict=True)
+        near = [likeness(*(np.frombuffer(x.as_buffer(), np.uint32) for x in pair), least) > 0 for pair in pairs]
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+
+def near_copy_groups(docs: DataFrame, least: float = NEAR, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Each row's ``id`` and ``component``, the smallest id of all texts reachable over near-copies.
+
+    Two texts are near-copies if their fingerprints have a Jaccard similarity of
+    at least ``least`` (above 0, below 1). Every such pair in the table is found:
+    fingerprints are partitioned by length, so that only neighbouring spans can
+    hold alike ones, and those of them that share a first spot are compared.
+    Equal fingerprints are compared once, however many texts have them.
+
+    Texts without words form one group. Null ids stay in their group but never
+    name it. Repeated rows stay; an empty table gives an empty result.
+    """
+    if not 0 < least < 1:
+        raise ValueError("least must be above 0 and below 1")
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    marked = stored(rows.mapInArrow(_marked, f"id {rows.schema['id'].dataType.simpleString()}, mark long, spots binary"), "spots")
+    distinct = marked.select("mark", "spots").dropDuplicates(["mark"])
+    probes = distinct.mapInArrow(partial(_probes, least=least), "span long, spot long, mark long, size long, guest boolean")
+    longer, other = probes.where("not guest").alias("longer"), probes.alias("other")
+    pairs = longer.join(other, ["span", "spot"]).where(
+        (F.col("other.size") >= least * F.col("longer.size") - 1e-9)
+        & (F.struct("other.size", "other.mark") < F.struct("longer.size", "longer.mark"))
+    ).select(F.col("longer.mark").alias("a"), F.col("other.mark").alias("b")).distinct()
+    both = pairs.join(distinct.toDF("a", "a_spots"), "a").join(distinct.toDF("b", "b_spots"), "b")
+    links = stored(both.mapInArrow(partial(_alike, least=least), "a long, b long"), "links")
+    roots = component_roots(links)
+    rooted = marked.select("id", "mark").join(roots, F.col("mark") == F.col("node"), "left").select("id", F.coalesce("root", "mark").alias("root"))
+    return rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component")), "root").select("id", "component")
+
+
+def near_copy_groups_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group all documents whose fingerprints are alike."""
+    return near_copy_groups(documents(spark, tables_dir)).select(F.col("id").alias("doc_id"), F.col("component").alias("component_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelake.llm.nearest import top_matches
 from farelake.llm.quality import held_out, score_documents, train
-from farelake.llm.spots import edited, fingerprint, fingerprints_and_edits, likeness
+from farelake.llm.spots import edited, fingerprint, fingerprints_and_edits, likeness, near_copy_groups
 
 
 def test_search_equals_scoring_every_pair(spark):
@@ -65,3 +65,28 @@ def test_an_id_with_many_rows_is_learnt_from_once(spark):
     more = docs.union(often.select("doc_id", F.concat(F.lit("A boat "), "n")))
     once, many = train(docs, labels), train(more, labels)
     assert np.array_equal(once.weights, many.weights) and (once.offset, once.slope, once.shift) == (many.offset, many.slope, many.shift)
+
+
+def test_near_copies_are_found_wherever_they_stand(spark):
+    rng = random.Random(11)
+    words = [f"{a}{b}" for a in "boat quay rope sail stone".split() for b in range(40)] + ["the", "of", "and", "was"] * 25
+    texts = [None, " ", "boat"]
+    for _ in range(12):
+        base = [rng.choice(words) for _ in range(rng.randrange(10, 150))]
+        for changes in (0, 0, 1, 2, 3, 5, 8):
+            copy = base + rng.choices(words, k=changes)
+            for _ in range(changes // 2):
+                copy[rng.randrange(len(copy))] = rng.choice(words)
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    group = list(range(len(texts)))
+    marks = [fingerprint(t or "") for t in texts]
+    for i, a in enumerate(marks):
+        for j, b in enumerate(marks[:i]):
+            if likeness(a, b) >= 0.8 and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert 12 < len(set(group)) < len(texts) - 12
+    assert dict(map(tuple, near_copy_groups(docs).collect())) == dict(enumerate(group))
+    assert near_copy_groups(docs.limit(0)).count() == 0
