@@ -19,7 +19,10 @@ from farelake.llm.merges import MergeRules
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
-CHUNK = 2048
+#: Where a space follows something else. No piece spans such a gap.
+GAP = re.compile(f"(?<=[^{SPACE}]){SPACE}")
+#: Characters of a long text that are encoded together. Words of up to a 128th of that are merged step by step.
+CHUNK = 1 << 14
 MOST_KEPT = 500_000
 #: A place between pieces: where the piece that reaches or spans a cut starts and what it is.
 Crossing = tuple[int, str | None]
@@ -64,7 +67,7 @@ class PieceEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) > MOST_KEPT:
             self.clear()
-        self[word] = found = self._packed(self.pieces(word))
+        self[word] = found = self._packed(self.rules.merge(word)) if len(word) <= CHUNK // 128 else self._chunked(word)
         return found
 
     def _packed(self, pieces: list[str]) -> bytes:
@@ -78,11 +81,15 @@ class PieceEncoder(dict):
         return out.tobytes()
 
     def encode(self, text: str) -> np.ndarray:
-        """Ids of a text. No piece spans the gap before a space, so words are encoded one by one."""
+        """Ids of a text. One longer than a chunk is cut into chunks, whatever its words are."""
         if not text:
             return np.zeros(0, np.int32)
-        words = WORD.findall(SPACE + text.replace(" ", SPACE))
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), np.int32)
+        text = SPACE + text.replace(" ", SPACE)
+        return np.frombuffer(self._chunked(text) if len(text) > CHUNK else self._words(text), np.int32)
+
+    def _words(self, text: str) -> bytes:
+        """Packed ids of whole words. No piece spans the gap before a space, so they are encoded one by one."""
+        return b"".join(map(self.__getitem__, WORD.findall(text)))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for, without the space put before it."""
@@ -121,6 +128,12 @@ class PieceEncoder(dict):
         """Max-plus matrix of a chunk: 0 where an entry can lead to an exit, else minus infinity."""
         entries, exits = self._crossings(text, start), {c: k for k, c in enumerate(self._crossings(text, end))}
         matrix = np.full((len(entries), len(exits)), -np.inf)
+        if gaps := _gaps(text, start, end):
+            # Every way through the chunk meets both gaps, so only its edges matter.
+            ways = [bool(self._walk(text, e, e[0] + len(e[1] or ""), gaps[0])[1]) for e in entries]
+            leaving = self._walk(text, (gaps[1], None), gaps[1], end)[1]
+            matrix[np.ix_(ways, [exits[c] for c in leaving])] = 0.0
+            return matrix
         seen: dict[tuple, list[Crossing]] = {}
         for row, entry in enumerate(entries):
             at = entry[0] + len(entry[1] or "")
@@ -156,30 +169,37 @@ class PieceEncoder(dict):
                         reached[stop] = c
         return reached, leaving
 
-    def pieces(self, word: str) -> list[str]:
-        """Pieces of one word. A short one is merged step by step.
+    def _chunked(self, text: str) -> bytes:
+        """Packed ids of a long text or word, cut into chunks that are each summed up by a transfer matrix.
 
-        A long one is cut into chunks, each summed up by a transfer matrix. Matrices combine by (max, +). Going back over the combined ones fixes the
+        Matrices combine by (max, +). Going back over the combined ones fixes the
         piece at every cut, and each chunk is then traced back on its own.
         """
-        if len(word) <= CHUNK // 16:
-            return self.rules.merge(word)
-        cuts = [*range(0, len(word), CHUNK), len(word)]
-        matrices = [self.transfer(word, a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
+        cuts = [*range(0, len(text), CHUNK), len(text)]
+        matrices = [self.transfer(text, a, b) for a, b in zip(cuts, cuts[1:], strict=False)]
         prefix = [matrices[0]]
         for m in matrices[1:]:
             prefix.append(combine(prefix[-1], m))
         at, states = int(prefix[-1][0].argmax()), []
         for k in range(len(matrices) - 1, -1, -1):
-            states.append(self._crossings(word, cuts[k + 1])[at])
+            states.append(self._crossings(text, cuts[k + 1])[at])
             if k:
                 at = int((prefix[k - 1][0] + matrices[k][:, at]).argmax())
         chosen = [(0, None), *states[::-1]]
-        out: list[str] = []
+        out = []
         for k, (entry, leave) in enumerate(zip(chosen, chosen[1:], strict=False)):
             if entry != leave:
-                out += self._trace(word, entry, leave, cuts[k + 1])
-        return out
+                out.append(self._between(text, entry, leave, cuts[k], cuts[k + 1]))
+        return b"".join(out)
+
+    def _between(self, text: str, entry: Crossing, leave: Crossing, start: int, end: int) -> bytes:
+        """Packed ids of a chunk after ``entry``, up to and with ``leave``."""
+        if not (gaps := _gaps(text, start, end)):
+            return self._packed(self._trace(text, entry, leave, end))
+        first, last = gaps
+        at = entry[0] + len(entry[1] or "")
+        head = self._trace(text, entry, self._walk(text, entry, at, first)[1][0], first) if at < first else []
+        return self._packed(head) + self._words(text[first:last]) + self._packed(self._trace(text, (last, None), leave, end))
 
     def _trace(self, word: str, entry: Crossing, leave: Crossing, end: int) -> list[str]:
         start = entry[0] + len(entry[1] or "")
@@ -191,6 +211,16 @@ class PieceEncoder(dict):
         return found[::-1]
 
 
+def _gaps(text: str, start: int, end: int) -> tuple[int, int] | None:
+    """The first and the last gap from ``start`` to before ``end``."""
+    if not (found := GAP.search(text, start, end)):
+        return None
+    last = text.rindex(SPACE, start, end)
+    while last > found.start() and text[last - 1] == SPACE:
+        last -= 1
+    return found.start(), last
+
+
 def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Max-plus product: the best way through two neighbouring chunks for each entry and exit."""
     return reduce(np.maximum, (left[:, k, None] + right[None, k] for k in range(len(right))))

@@ -41,6 +41,15 @@ def test_pieces_equal_the_library_and_decode_to_the_text(monkeypatch, chunk):
         assert encoder.decode(ids) == text.replace("▁", " ")
 
 
+def test_a_long_text_of_short_words_is_cut_into_chunks(monkeypatch):
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    encoder, library = pieces.PieceEncoder(pieces.read_vocabulary(path)), SentencePieceProcessor(model_file=path)
+    text, spans, transfer = " ".join(texts(3000, 20)), [], encoder.transfer
+    monkeypatch.setattr(encoder, "transfer", lambda t, a, b: spans.append((a, b)) or transfer(t, a, b))
+    assert encoder.encode(text).tolist() == library.encode(text)
+    assert len(text) > 2 * pieces.CHUNK and len(spans) == -(-(len(text) + 1) // pieces.CHUNK)
+
+
 def test_matrices_combine_in_any_order():
     rng = np.random.default_rng(0)
     a, b, c = (np.where(rng.random((4, 4)) < 0.5, 0.0, -np.inf) for _ in range(3))
