@@ -15,40 +15,60 @@ from pyspark.sql import functions as F
 
 from farelake.llm.common import documents
 from farelake.llm.elias_fano import Rising, pack
+from farelake.llm.token_counts import WORD, byte_letters
 from farelake.operators.sizing import broadcast_if_small
 from farelake.sources.workspace import fresh_dir
 
 END_ID = 2
 #: A block is closed at so many ids or documents; one longer document still has a block of its own.
 BLOCK_IDS, BLOCK_DOCUMENTS = 1 << 20, 1 << 16
-MOST_KEPT = 200_000
-#: The letter that byte-level vocabularies write for a space.
-SPACE = "Ġ"
+MOST_KEPT = 400_000
 DOUBLE_SPACE = re.compile(r"\s ")
 GAP = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 #: One row per block. ``start`` counts the ids before it in the same ``part``; parts follow each other.
 SCHEMA = "part int, start long, tokens long, unnamed int, id_bytes int, ids binary, ends binary, names binary"
 
 
+class Words(dict):
+    """Packed ids of single words, each merged once by the tokenizer's model."""
+
+    def __init__(self, model, kind: np.dtype) -> None:
+        super().__init__()
+        self.model, self.kind = model, kind
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+
+    def __missing__(self, word: str) -> bytes:
+        written = word.encode().decode("latin-1").translate(self.letters)
+        return kept(self, word, np.array([t.id for t in self.model.tokenize(written)], self.kind).tobytes())
+
+
 class Stretches(dict):
-    """Packed ids of stretches between spaces; the tokenizer sees each distinct one once."""
+    """Packed ids of stretches between spaces, ``lead`` being what stands before each."""
 
-    def __init__(self, tokenizer, lead: str, kind: np.dtype) -> None:
+    def __init__(self, words: Words, tokenizer, lead: str) -> None:
         super().__init__()
-        self.tokenizer, self.model, self.lead, self.kind = tokenizer, tokenizer.model, lead, kind
+        self.words, self.tokenizer, self.lead = words, tokenizer, lead
+        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, stretch: str) -> bytes:
-        if len(self) >= MOST_KEPT:
-            self.clear()
-        if stretch.isascii() and stretch.isalpha():
-            # Plain letters are one word for the model, so nothing is left to cut.
-            ids = [t.id for t in self.model.tokenize(SPACE * len(self.lead) + stretch)]
+        text = self.lead + stretch
+        if stretch.isalpha():
+            found = self.words[text]
+        elif any(s in stretch for s in self.special):
+            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.words.kind).tobytes()
         else:
-            ids = self.tokenizer.encode(self.lead + stretch, add_special_tokens=False).ids
-        found = np.array(ids, self.kind).tobytes()
-        if len(stretch) < 64:
-            self[stretch] = found
-        return found
+            found = b"".join(map(self.words.__getitem__, WORD.findall(text)))
+        return kept(self, stretch, found)
+
+
+def kept(cache: dict, key: str, value: bytes) -> bytes:
+    """``value``, which the cache keeps unless it is long or the cache is full.
+
+    Common words come early, so a full cache has them, and what comes later is mostly rare.
+    """
+    if len(cache) < MOST_KEPT and len(key) < 64:
+        cache[key] = value
+    return value
 
 
 class DocumentEncoder:
@@ -63,7 +83,8 @@ class DocumentEncoder:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(stored)
-        self.bare, self.spaced = Stretches(tokenizer, "", kind), Stretches(tokenizer, " ", kind)
+        words = Words(tokenizer.model, kind)
+        self.bare, self.spaced = Stretches(words, tokenizer, ""), Stretches(words, tokenizer, " ")
 
     def encode(self, text: str) -> bytes:
         if DOUBLE_SPACE.search(text):
