@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Hashable, Iterator
-from types import ModuleType
-from typing import Any
+from collections.abc import Callable, Iterator
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,13 +50,18 @@ def word_runs(data: bytes, overlap: int = 0, size: int = 1 << 20) -> Iterator[li
         start = end
 
 
-def kept_in_process(kind: str, key: Hashable, make: Callable[[], Any]) -> Any:
-    """An object that later tasks in the same Python worker find again; one per kind.
+def beside_any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator whose own columns begin with "_" take tables that have such columns too.
 
-    Tasks arrive with their own copies of this package's modules, so what
-    should outlive a task is held in a module entry of the process.
+    They pass through under other names. One that the operator adds itself is replaced.
     """
-    kept = sys.modules.setdefault("_farelake_llm_kept", ModuleType("_farelake_llm_kept")).__dict__
-    if kept.get(kind, (None,))[0] != key:
-        kept[kind] = key, make()
-    return kept[kind][1]
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **kwargs) -> DataFrame:
+        named = {a for a in (*args, *kwargs.values()) if isinstance(a, str)}
+        hidden = {c: f"column{i}_" for i, c in enumerate(docs.columns) if c.startswith("_") and c not in named}
+        done = operator(docs.withColumnsRenamed(hidden), *args, **kwargs)
+        replaced = [new for old, new in hidden.items() if old in done.columns]
+        return done.drop(*replaced).withColumnsRenamed({new: old for old, new in hidden.items()})
+
+    return run

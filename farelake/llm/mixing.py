@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents, stored
+from farelake.llm.common import beside_any_columns, documents, stored
 from farelake.llm.ordering import plain_key, running_total
 
 #: Share of each node among its siblings; nodes not named here weigh 1.
@@ -65,6 +65,7 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: Mapping[tuple, f
     return nodes.select(*leaves.columns, "_budget")
 
 
+@beside_any_columns
 def mix_sources(
     docs: DataFrame, levels: Mapping[str, Column], weights: Mapping[tuple, float], share: float = 0.5, epochs: int = 1,
     id_col: str = "doc_id", text_col: str = "text", seed: int = 23,

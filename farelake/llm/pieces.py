@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents, kept_in_process
+from farelake.llm.common import beside_any_columns, documents
 from farelake.llm.merges import MergeRules
 
 SPACE = "▁"
@@ -23,7 +23,8 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 GAP = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 #: Characters of a long text that are encoded together. Words of up to a 128th of that are merged step by step.
 CHUNK = 1 << 14
-MOST_KEPT = 500_000
+#: Words whose ids an encoder keeps while its task runs, and the longest of them.
+MOST_KEPT, LONGEST_KEPT = 200_000, 64
 #: A place between pieces: where the piece that reaches or spans a cut starts and what it is.
 Crossing = tuple[int, str | None]
 
@@ -65,9 +66,11 @@ class PieceEncoder(dict):
         self.vocabulary, self.rules = vocabulary, MergeRules(vocabulary.ranks)
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > MOST_KEPT:
-            self.clear()
-        self[word] = found = self._packed(self.rules.merge(word)) if len(word) <= CHUNK // 128 else self._chunked(word)
+        found = self._packed(self.rules.merge(word)) if len(word) <= CHUNK // 128 else self._chunked(word)
+        if len(word) <= LONGEST_KEPT:
+            if len(self) >= MOST_KEPT:
+                self.clear()
+            self[word] = found
         return found
 
     def _packed(self, pieces: list[str]) -> bytes:
@@ -227,7 +230,7 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> Iterator[pa.RecordBatch]:
-    encoder = kept_in_process("piece encoder", hash(vocabulary.bytes_of), lambda: PieceEncoder(vocabulary))
+    encoder = PieceEncoder(vocabulary)
     for batch in batches:
         at = batch.schema.get_field_index("_text")
         ids = [encoder.encode(t.as_py() or "") for t in batch.column(at)]
@@ -238,7 +241,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> I
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> Iterator[pa.RecordBatch]:
-    encoder = kept_in_process("piece encoder", hash(vocabulary.bytes_of), lambda: PieceEncoder(vocabulary))
+    encoder = PieceEncoder(vocabulary)
     for batch in batches:
         at = batch.schema.get_field_index("_pieces")
         texts = [encoder.decode(p.values.to_numpy()) if p.is_valid else None for p in batch.column(at)]
@@ -249,6 +252,7 @@ def _fields(df: DataFrame, without: str = "") -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema if f.name != without)
 
 
+@beside_any_columns
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text") -> DataFrame:
     """``docs`` with ``_pieces``, the ids of each whole text. Null and empty texts have none."""
     return docs.withColumn("_text", F.col(text_col)).mapInArrow(partial(_encode, vocabulary=vocabulary), f"{_fields(docs)}, _pieces array<int>")

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents
+from farelake.llm.common import beside_any_columns, documents
 from farelake.sources.tables import read_table
 
 TOKEN = re.compile(rb"[A-Za-z0-9_\x80-\xff]+|[^\sA-Za-z0-9_\x80-\xff]+")
@@ -174,6 +174,7 @@ def _score(batches: Iterator[pa.RecordBatch], model: QualityModel) -> Iterator[p
         yield pa.record_batch([*(batch.column(k) for k in kept), pa.array(scores)], [*(batch.schema.names[k] for k in kept), "_score"])
 
 
+@beside_any_columns
 def score_documents(docs: DataFrame, model: QualityModel, text_col: str = "text") -> DataFrame:
     """``docs`` with a last column ``_score``: how likely the whole text is good, from 0 to 1.
 
@@ -186,6 +187,7 @@ def score_documents(docs: DataFrame, model: QualityModel, text_col: str = "text"
     )
 
 
+@beside_any_columns
 def keep_good(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
     """Learn from the labels and drop every document that scores below ``keep_from``."""
     return score_documents(docs, train(docs, labels)).where(F.col("_score") >= keep_from).drop("_score")

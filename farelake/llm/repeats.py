@@ -16,7 +16,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents, row_key, stored
+from farelake.llm.common import beside_any_columns, documents, row_key, stored
 
 LENGTH = 200
 SEED_BYTES = 64
@@ -244,6 +244,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     return repeated.union(stored(compared, "passages")).groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
+@beside_any_columns
 def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
     """``docs`` with ``_kept`` (bytes left), ``_removed`` (bytes) and ``_runs`` for each text.
 
@@ -263,6 +264,7 @@ def cut_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     return joined.mapInArrow(partial(_cut, length=length, whole_characters=whole_characters), f"{fields}, _kept binary, _removed long, _runs long")
 
 
+@beside_any_columns
 def drop_repeats(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Replace every text by what is left of it; columns and their order stay."""
     cut = cut_repeats(docs, text_col=text_col, whole_characters=True)

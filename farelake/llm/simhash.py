@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents, row_key, stored, word_runs
+from farelake.llm.common import beside_any_columns, documents, row_key, stored, word_runs
 from farelake.llm.components import component_roots
 
 HASH_SEED = 42
@@ -181,6 +181,7 @@ def near_copy_groups(
     )
 
 
+@beside_any_columns
 def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
     """Keep one document of each group of near-copies: that with the smallest id, nulls last.
 

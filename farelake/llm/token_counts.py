@@ -14,7 +14,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import documents, kept_in_process
+from farelake.llm.common import beside_any_columns, documents
 from farelake.llm.merges import MergeRules
 
 #: How byte-level vocabularies cut text into words before merging.
@@ -25,7 +25,8 @@ OTHER_SPACE = re.compile(r"[^\S \n\t\r]")
 GAP, LAST_GAP = regex.compile(r"\S\s"), regex.compile(r"(?r)\S\s")
 CHUNK = 1 << 16
 CONTEXT_TOKENS = 1024
-MOST_KEPT = 500_000
+#: Parts whose counts are kept while a task runs, and the longest of them.
+MOST_KEPT, LONGEST_KEPT = 300_000, 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -106,9 +107,11 @@ class TokenCounter(dict):
         self.special = regex.compile("|".join(map(regex.escape, sorted(special, key=len, reverse=True)))) if special else None
 
     def __missing__(self, part: str) -> int:
-        if len(self) > MOST_KEPT:
-            self.clear()
-        self[part] = found = sum(self.transducer.count(w.encode()) for w in WORD.findall(part))
+        found = sum(self.transducer.count(w.encode()) for w in WORD.findall(part))
+        if len(part) <= LONGEST_KEPT:
+            if len(self) >= MOST_KEPT:
+                self.clear()
+            self[part] = found
         return found
 
     def _words(self, text: str) -> int:
@@ -164,7 +167,7 @@ def vocabulary(path: str) -> tuple[dict[bytes, int], tuple[str, ...]]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: dict[bytes, int], special: tuple[str, ...]) -> Iterator[pa.RecordBatch]:
-    counter = kept_in_process("token counter", hash((*order, *special)), lambda: TokenCounter(order, special))
+    counter = TokenCounter(order, special)
     for batch in batches:
         at = batch.schema.get_field_index("_text")
         found = [counter.count(t.as_py() or "") for t in batch.column(at)]
@@ -172,6 +175,7 @@ def _count(batches: Iterator[pa.RecordBatch], order: dict[bytes, int], special:
         yield pa.record_batch([*(batch.column(k) for k in rest), pa.array(found, pa.int64())], [*(batch.schema.names[k] for k in rest), "_tokens"])
 
 
+@beside_any_columns
 def count_tokens(docs: DataFrame, tokenizer_file: str, text_col: str = "text") -> DataFrame:
     """``docs`` with ``_tokens``: how many tokens the tokenizer makes of each whole text.
 
