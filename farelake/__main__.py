@@ -112,10 +112,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "sql":
         from farelake.plans.adhoc import register_views, run_sql_file
         from farelake.plans.build import FACT_TABLE, SUMMARY_TABLE
+        from farelake.sources.versions import published_tables
 
         marts = None
         if args.marts:
-            marts = {name: read_table_at(spark, f"{args.marts}/{name}") for name in (FACT_TABLE, SUMMARY_TABLE)}
+            # The incremental job keeps its marts beside the published versions, under their own names.
+            marts = published_tables(spark, args.marts) or {
+                name: read_table_at(spark, f"{args.marts}/{name}") for name in (FACT_TABLE, SUMMARY_TABLE)
+            }
         register_views(spark, read_bronze(spark, args.lake), marts)
         params = dict(p.split("=", 1) for p in args.param)
         run_sql_file(spark, args.file, params or None).show(args.rows, truncate=False)

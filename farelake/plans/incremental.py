@@ -13,6 +13,8 @@ as an equi-join on the key columns.
 
 from __future__ import annotations
 
+import datetime as dt
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,12 +23,14 @@ from pyspark.sql.types import StructType
 
 from farelake.operators.marts import route_daily_summary
 from farelake.operators.staging import stage_observations, stage_typed, type_observations
-from farelake.schemas import DEDUP_KEY, STAGING, STAGING_COLUMNS
-from farelake.sources.lake import read_bronze
+from farelake.schemas import BRONZE, DEDUP_KEY, STAGING, STAGING_COLUMNS
+from farelake.sources.lake import gathered, read_bronze, read_if_written
 from farelake.sources.workspace import cut_lineage
 
 STAGING_PARTITION = "first_seen_pull_date"
 SUMMARY_PARTITION = "pull_date"
+MOST_STRETCHES = 50
+PENDING_DAYS = "pull_date string"
 
 
 def _keys_match(left: DataFrame, right: DataFrame, how: str, keys=DEDUP_KEY) -> DataFrame:
@@ -36,41 +40,50 @@ def _keys_match(left: DataFrame, right: DataFrame, how: str, keys=DEDUP_KEY) ->
     return left.join(r, cond, how)
 
 
-def _found_at_bounds(keys: DataFrame):
-    """Least and greatest typed ``found_at`` among observation keys (one row to the driver)."""
-    r = keys.agg(F.min("found_at").alias("lo"), F.max("found_at").alias("hi")).collect()[0]
-    return r["lo"], r["hi"]
+@dataclass(frozen=True)
+class FoundDays:
+    """The days on which some observations were found, as stretches of days, and whether any has none.
 
-
-def _typed_found_near(df: DataFrame, lo, hi) -> DataFrame:
-    """Rows of a typed table whose ``found_at`` could equal a key's: NULL or within [lo, hi].
-
-    Every sighting of an observation carries the same ``found_at``, so this
-    is exact; as a plain range on a stored column it also lets Parquet skip
-    files and row groups by their statistics.
+    A stretch is its first day and the day after its last.
     """
-    c = F.col("found_at")
-    if lo is None:
-        return df.filter(c.isNull())
-    # Bounds travel as text so no session time zone is applied to them.
-    lo_ts = F.lit(lo.isoformat(sep=" ")).cast("timestamp_ntz")
-    hi_ts = F.lit(hi.isoformat(sep=" ")).cast("timestamp_ntz")
-    return df.filter(c.isNull() | c.between(lo_ts, hi_ts))
 
+    stretches: tuple[tuple[dt.date, dt.date], ...]
+    undated: bool
 
-def _raw_found_near(bronze: DataFrame, lo, hi) -> DataFrame:
-    """Bronze rows whose ``found_at`` text could type to a value in [lo, hi], or is NULL.
 
-    Valid texts sort like the instants they name and start with the
-    whole-second form, so a text range around the bounds keeps every
-    candidate; the range is pushed to the Parquet reader as is.
+def _found_days(keys: DataFrame) -> FoundDays:
+    """Days of ``found_at`` among observation keys; one row per day reaches the driver.
+
+    Neighbouring days form one stretch. Beyond ``MOST_STRETCHES`` those with the
+    smallest gaps between them are joined, so that filters stay short.
+    """
+    days = [r[0] for r in keys.select(F.to_date("found_at")).distinct().collect()]
+    stretches: list[tuple[dt.date, dt.date]] = []
+    for day in sorted(d for d in days if d is not None):
+        after = day + dt.timedelta(days=1)
+        if stretches and stretches[-1][1] == day:
+            stretches[-1] = stretches[-1][0], after
+        else:
+            stretches.append((day, after))
+    while len(stretches) > MOST_STRETCHES:
+        gaps = [b[0] - a[1] for a, b in zip(stretches, stretches[1:], strict=False)]
+        at = gaps.index(min(gaps))
+        stretches[at:at + 2] = [(stretches[at][0], stretches[at + 1][1])]
+    return FoundDays(tuple(stretches), None in days)
+
+
+def _found_near(df: DataFrame, days: FoundDays) -> DataFrame:
+    """Rows whose ``found_at``, typed or still text, could equal a key's.
+
+    Every sighting of an observation carries the same ``found_at``, so no sighting
+    is lost. As plain ranges of a stored column the days also let Parquet skip files and
+    row groups by their statistics. Valid texts begin with the day, so they sort like it.
     """
-    c = F.col("found_at")
-    if lo is None:
-        return bronze.filter(c.isNull())
-    lo_text = lo.strftime("%Y-%m-%dT%H:%M:%S")
-    hi_text = hi.strftime("%Y-%m-%dT%H:%M:%S") + "\uffff"
-    return bronze.filter(c.isNull() | ((c >= F.lit(lo_text)) & (c <= F.lit(hi_text))))
+    c, kind = F.col("found_at"), df.schema["found_at"].dataType
+    # Bounds travel as text so no session time zone is applied to them.
+    bound = lambda day: F.lit(day.isoformat()).cast(kind)
+    near = [(c >= bound(first)) & (c < bound(after)) for first, after in days.stretches]
+    return df.filter(reduce(lambda a, b: a | b, near, c.isNull() if days.undated else F.lit(False)))
 
 
 def _write_partitions(df: DataFrame, root: str, column: str, values: list[str], schema: StructType) -> None:
@@ -82,7 +95,7 @@ def _write_partitions(df: DataFrame, root: str, column: str, values: list[str],
     present = {str(r[0]) for r in df.select(column).distinct().collect()}
     if present:
         (
-            df.write.mode("overwrite")
+            gathered(df, column).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(column)
             .parquet(root)
@@ -98,7 +111,7 @@ def read_staging_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_staging_table(staging: DataFrame, root: str) -> None:
-    staging.select(*STAGING_COLUMNS).write.mode("overwrite").partitionBy(STAGING_PARTITION).parquet(root)
+    gathered(staging.select(*STAGING_COLUMNS), STAGING_PARTITION).write.mode("overwrite").partitionBy(STAGING_PARTITION).parquet(root)
 
 
 def merge_pull_day(spark: SparkSession, root: str, day_rows: DataFrame, pull_date: str) -> list[str]:
@@ -114,16 +127,16 @@ def merge_pull_day(spark: SparkSession, root: str, day_rows: DataFrame, pull_dat
     batch = cut_lineage(stage_observations(day_rows))
     table = read_staging_table(spark, root)
 
-    lo, hi = _found_at_bounds(batch)
-    near = _typed_found_near(table, lo, hi)
+    found = _found_days(batch)
+    near = _found_near(table, found)
 
     inserts = _keys_match(batch, near.filter(F.col(STAGING_PARTITION) <= day), "left_anti")
-    inserts.select(*STAGING_COLUMNS).write.mode("append").partitionBy(STAGING_PARTITION).parquet(root)
+    gathered(inserts.select(*STAGING_COLUMNS), STAGING_PARTITION).write.mode("append").partitionBy(STAGING_PARTITION).parquet(root)
 
     later = table.filter(F.col(STAGING_PARTITION) > day)
     moved_from = sorted(
         str(r[0])
-        for r in _keys_match(_typed_found_near(later, lo, hi), batch, "left_semi")
+        for r in _keys_match(_found_near(later, found), batch, "left_semi")
         .select(STAGING_PARTITION).distinct().collect()
     )
     if moved_from:
@@ -177,9 +190,9 @@ def affected_summary_days(lake_now: DataFrame, old_rows: DataFrame, replaced_day
     old_keys = _stageable(old_rows.filter(replaced)).select(*DEDUP_KEY, "pull_date")
     new_keys = _stageable(lake_now.filter(replaced)).select(*DEDUP_KEY, "pull_date")
     touched = cut_lineage(old_keys.unionByName(new_keys))
-    lo, hi = _found_at_bounds(touched)
+    found = _found_days(touched)
     unchanged = _keys_match(
-        _stageable(_raw_found_near(lake_now.filter(~replaced), lo, hi)).select(*DEDUP_KEY, "pull_date"),
+        _stageable(_found_near(lake_now.filter(~replaced), found)).select(*DEDUP_KEY, "pull_date"),
         touched,
         "left_semi",
     )
@@ -203,8 +216,7 @@ def refresh_summary_days(lake_now: DataFrame, summary_root: str, days: list[str]
         .filter(~F.col("_quarantined"))
         .select(*DEDUP_KEY)
     )
-    lo, hi = _found_at_bounds(on_days)
-    typed = type_observations(_raw_found_near(lake_now, lo, hi))
+    typed = type_observations(_found_near(lake_now, _found_days(on_days)))
     staging = stage_typed(_keys_match(typed, on_days, "left_semi"), keep_raw_json=False)
     summary = route_daily_summary(staging.filter(F.col(STAGING_PARTITION).isin(days)))
     summary = cut_lineage(summary)
@@ -302,13 +314,44 @@ def refresh_staging_days(lake_now: DataFrame, staging_root: str, days: list[str]
         .filter(~F.col("_quarantined"))
         .select(*DEDUP_KEY)
     )
-    lo, hi = _found_at_bounds(on_days)
-    typed = type_observations(_raw_found_near(lake_now, lo, hi))
+    typed = type_observations(_found_near(lake_now, _found_days(on_days)))
     staged = stage_typed(_keys_match(typed, on_days, "left_semi"))
     rows = cut_lineage(staged.filter(F.col(STAGING_PARTITION).isin(days)).select(*STAGING_COLUMNS))
     _write_partitions(rows, staging_root, STAGING_PARTITION, days, STAGING)
 
 
+def remember_days(spark: SparkSession, lake_root: str, marts_root: str, days: list[str]) -> None:
+    """List pull days that are about to change, with their old rows, beside the marts.
+
+    The list lasts until both marts are up to date, so work that stops half-way is taken up by the next run.
+    """
+    old = read_bronze(spark, lake_root).filter(F.col("pull_date").isin(days)).withColumn("raw_json", F.lit(""))
+    gathered(old, "pull_date").write.mode("append").parquet(f"{marts_root}/_pending_rows")
+    spark.createDataFrame([(d,) for d in days], PENDING_DAYS).write.mode("append").parquet(f"{marts_root}/_pending_days")
+
+
+def days_to_refresh(lake_now: DataFrame, marts_root: str) -> list[str]:
+    """First-seen days that the listed pull days can have changed."""
+    spark = lake_now.sparkSession
+    days = sorted(r[0] for r in read_if_written(spark, f"{marts_root}/_pending_days", PENDING_DAYS).distinct().collect())
+    return affected_summary_days(lake_now, read_if_written(spark, f"{marts_root}/_pending_rows", BRONZE), days) if days else []
+
+
+def refresh_mart_days(staging: DataFrame, marts_root: str, days: list[str]) -> None:
+    """Replace the given first-seen days of both marts, then empty the list of changed pull days."""
+    from farelake.operators.marts import fact_price_observations
+    from farelake.plans.build import FACT_TABLE, SUMMARY_TABLE
+
+    if days:
+        touched = staging.filter(F.col(STAGING_PARTITION).isin(days))
+        fact = cut_lineage(fact_price_observations(touched))
+        _write_partitions(fact, f"{marts_root}/{FACT_TABLE}", STAGING_PARTITION, days, fact.schema)
+        summary = cut_lineage(route_daily_summary(touched))
+        _write_partitions(summary, f"{marts_root}/{SUMMARY_TABLE}", SUMMARY_PARTITION, days, summary.schema)
+    for name, schema in (("_pending_days", PENDING_DAYS), ("_pending_rows", BRONZE)):
+        staging.sparkSession.createDataFrame([], schema).write.mode("overwrite").parquet(f"{marts_root}/{name}")
+
+
 def incremental_daily_refresh(
     spark: SparkSession,
     responses: DataFrame,
@@ -332,20 +375,15 @@ def incremental_daily_refresh(
     stopped, are refreshed by the next run that passes.
     Returns ``(report, recomputed_days)``.
     """
-    from farelake.operators.marts import fact_price_observations
     from farelake.operators.quality import fact_checks, run_checks, staging_checks, summary_checks
     from farelake.plans.build import FACT_TABLE, REPORT_SCHEMA, SUMMARY_TABLE, _status
     from farelake.plans.ingest import apply_landed_runs
 
     landed = [r[0] for r in responses.select("pull_date").distinct().collect()]
-    pending_days, pending_rows = f"{marts_root}/_pending_days", f"{marts_root}/_pending_rows"
-    old = read_bronze(spark, lake_root).filter(F.col("pull_date").isin(landed)).withColumn("raw_json", F.lit(""))
-    old.write.mode("append").parquet(pending_rows)
-    spark.createDataFrame([(d,) for d in landed], "pull_date string").write.mode("append").parquet(pending_days)
+    remember_days(spark, lake_root, marts_root, landed)
     apply_landed_runs(spark, responses, lake_root, manifest_root, manifest_days)
     lake_now = read_bronze(spark, lake_root)
-    touched = sorted(r[0] for r in spark.read.schema("pull_date string").parquet(pending_days).distinct().collect())
-    days = affected_summary_days(lake_now, spark.read.schema(old.schema).parquet(pending_rows), touched) if touched else []
+    days = days_to_refresh(lake_now, marts_root)
     refresh_staging_days(lake_now, staging_root, days)
 
     staging = read_staging_table(spark, staging_root)
@@ -353,14 +391,7 @@ def incremental_daily_refresh(
     rows = [("staging", c.name, gate[c.name], _status(gate[c.name])) for c in staging_checks()]
     checks = [(FACT_TABLE, c) for c in fact_checks()] + [(SUMMARY_TABLE, c) for c in summary_checks()]
     if all(v == 0 for v in gate.values()):
-        if days:
-            touched = staging.filter(F.col(STAGING_PARTITION).isin(days))
-            fact = cut_lineage(fact_price_observations(touched))
-            _write_partitions(fact, f"{marts_root}/{FACT_TABLE}", STAGING_PARTITION, days, fact.schema)
-            summary = cut_lineage(route_daily_summary(touched))
-            _write_partitions(summary, f"{marts_root}/{SUMMARY_TABLE}", SUMMARY_PARTITION, days, summary.schema)
-        for path, schema in ((pending_days, "pull_date string"), (pending_rows, old.schema)):
-            spark.createDataFrame([], schema).write.mode("overwrite").parquet(path)
+        refresh_mart_days(staging, marts_root, days)
         results = {}
         for table in (FACT_TABLE, SUMMARY_TABLE):
             marts = spark.read.parquet(f"{marts_root}/{table}")
@@ -381,8 +412,8 @@ def write_persisted_tables(bronze: DataFrame, staging_root: str, marts_root: str
 
     write_staging_table(stage_observations(bronze), staging_root)
     staging = read_staging_table(bronze.sparkSession, staging_root)
-    fact_price_observations(staging).write.partitionBy(STAGING_PARTITION).parquet(f"{marts_root}/{FACT_TABLE}")
-    route_daily_summary(staging).write.partitionBy(SUMMARY_PARTITION).parquet(f"{marts_root}/{SUMMARY_TABLE}")
+    gathered(fact_price_observations(staging), STAGING_PARTITION).write.partitionBy(STAGING_PARTITION).parquet(f"{marts_root}/{FACT_TABLE}")
+    gathered(route_daily_summary(staging), SUMMARY_PARTITION).write.partitionBy(SUMMARY_PARTITION).parquet(f"{marts_root}/{SUMMARY_TABLE}")
 
 
 def incremental_daily_refresh_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:

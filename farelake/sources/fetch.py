@@ -108,13 +108,12 @@ def fetch_and_land(
 
     A run that has already landed is returned as it is, without calling the service.
     """
-    from farelake.sources.lake import append_landed
+    from farelake.sources.lake import append_landed, read_if_written
 
     spark = requests.sparkSession
-    append_landed(spark.createDataFrame([], RESPONSES), landing_dir)  # so that the folder exists
 
     def landed() -> DataFrame:
-        return spark.read.schema(RESPONSES).parquet(landing_dir).filter(
+        return read_if_written(spark, landing_dir, RESPONSES).filter(
             (F.col("pull_date") == pull_date) & (F.col("pulled_at_utc") == pulled_at_utc)
         ).select(*[f.name for f in RESPONSES.fields])
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -84,6 +85,25 @@ def read_table_at(spark: SparkSession, path: str, schema: StructType | None = No
     return reader.parquet(path)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def gathered(df: DataFrame, day_column: str) -> DataFrame:
+    """Bring each day's rows together before a write partitioned by day.
+
+    A day then has as many files as its size calls for, however many tasks
+    made its rows: small days share a task, and a large one is split.
+    """
+    return df.hint("rebalance", day_column)
+
+
 def union_batches(*batches: DataFrame) -> DataFrame:
     """Concatenate bronze batches by column name, keeping every repeated row."""
     out = batches[0].select(*BRONZE_COLUMNS)
