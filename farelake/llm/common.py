@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import wraps
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +51,13 @@ def word_runs(data: bytes, overlap: int = 0, size: int = 1 << 20) -> Iterator[li
         start = end
 
 
+def in_small_batches(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, so that less of what is made of them is held at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def beside_any_columns(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Let an operator whose own columns begin with "_" take tables that have such columns too.
 

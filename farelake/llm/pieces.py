@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelake.llm.common import beside_any_columns, documents
+from farelake.llm.common import beside_any_columns, documents, in_small_batches
 from farelake.llm.merges import MergeRules
 
 SPACE = "▁"
@@ -231,7 +231,7 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(vocabulary)
-    for batch in batches:
+    for batch in in_small_batches(batches):
         at = batch.schema.get_field_index("_text")
         ids = [encoder.encode(t.as_py() or "") for t in batch.column(at)]
         rest = [k for k in range(batch.num_columns) if k != at]
@@ -242,7 +242,7 @@ def _encode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> I
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(vocabulary)
-    for batch in batches:
+    for batch in in_small_batches(batches):
         at = batch.schema.get_field_index("_pieces")
         texts = [encoder.decode(p.values.to_numpy()) if p.is_valid else None for p in batch.column(at)]
         yield batch.append_column("_decoded", pa.array(texts, pa.string()))
