@@ -264,8 +264,13 @@ def staging_quality_report_from_tables(spark, tables_dir: str) -> DataFrame:
 def mart_quality_report_from_tables(spark, tables_dir: str) -> DataFrame:
     """The four mart checks on freshly computed marts."""
     from farelake.operators.marts import fact_price_observations, route_daily_summary
+    from farelake.sources.lake import publish_table, read_table_at
+    from farelake.sources.workspace import fresh_dir
 
-    staging = _staging(spark, tables_dir)
+    # Both marts read it, so it is worked out once.
+    staged, path = _staging(spark, tables_dir), fresh_dir(spark, "staging")
+    publish_table(staged, path)
+    staging = read_table_at(spark, path, staged.schema)
     return mart_quality_report(fact_price_observations(staging), route_daily_summary(staging))
 
 

@@ -1,14 +1,14 @@
-from farelake.operators import marts
 from farelake.plans import adhoc
 from farelake.sources.tables import bronze_fares
 
 
-def test_example_sql_equals_the_operator(spark, odd_dir):
-    b = bronze_fares(spark, odd_dir)
-    adhoc.register_views(spark, b)
-    got = adhoc.run_sql(spark, adhoc.example_sql("route_price_landscape.sql")).collect()
-    want = marts.rank_routes(marts.route_summary(b)).collect()
-    assert [tuple(r) for r in got] == [tuple(r) for r in want]
+def test_weekend_premium_compares_departures(spark):
+    # Made-up facts: leaving on a Saturday costs twice as much as on a Tuesday.
+    days = [("2026-08-01", 200.0)] * 5 + [("2026-08-04", 100.0)] * 5
+    facts = spark.createDataFrame([("JFK-LHR", d, p) for d, p in days] + [("JFK-MAN", *days[0])], "route string, day string, price double")
+    facts.selectExpr("route", "CAST(day AS DATE) AS depart_date", "price").createOrReplaceTempView("fct_price_observations")
+    got = adhoc.run_sql(spark, adhoc.example_sql("weekend_premium.sql")).collect()
+    assert [tuple(r) for r in got] == [("JFK-LHR", 5, 200.0, 100.0)]
 
 
 def test_named_parameters_and_every_view(spark, small_dir):
