@@ -24,7 +24,7 @@ GAP = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 #: Characters of a long text that are encoded together. Words of up to a 128th of that are merged step by step.
 CHUNK = 1 << 14
 #: Words whose ids an encoder keeps while its task runs, and the longest of them.
-MOST_KEPT, LONGEST_KEPT = 200_000, 64
+MOST_KEPT, LONGEST_KEPT = 500_000, 64
 #: A place between pieces: where the piece that reaches or spans a cut starts and what it is.
 Crossing = tuple[int, str | None]
 

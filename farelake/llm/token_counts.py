@@ -26,7 +26,7 @@ GAP, LAST_GAP = regex.compile(r"\S\s"), regex.compile(r"(?r)\S\s")
 CHUNK = 1 << 16
 CONTEXT_TOKENS = 1024
 #: Parts whose counts are kept while a task runs, and the longest of them.
-MOST_KEPT, LONGEST_KEPT = 300_000, 64
+MOST_KEPT, LONGEST_KEPT = 500_000, 64
 
 
 def byte_letters() -> dict[str, int]:

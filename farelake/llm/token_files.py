@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import partial
 
@@ -22,7 +23,7 @@ from farelake.sources.workspace import fresh_dir
 END_ID = 2
 #: A block is closed at so many ids or documents; one longer document still has a block of its own.
 BLOCK_IDS, BLOCK_DOCUMENTS = 1 << 20, 1 << 16
-MOST_KEPT = 400_000
+MOST_KEPT = 800_000
 DOUBLE_SPACE = re.compile(r"\s ")
 GAP = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 #: One row per block. ``start`` counts the ids before it in the same ``part``; parts follow each other.
@@ -32,14 +33,14 @@ SCHEMA = "part int, start long, tokens long, unnamed int, id_bytes int, ids bina
 class Words(dict):
     """Packed ids of single words, each merged once by the tokenizer's model."""
 
-    def __init__(self, model, kind: np.dtype) -> None:
+    def __init__(self, model, kind: str) -> None:
         super().__init__()
         self.model, self.kind = model, kind
         self.letters = {byte: letter for letter, byte in byte_letters().items()}
 
     def __missing__(self, word: str) -> bytes:
         written = word.encode().decode("latin-1").translate(self.letters)
-        return kept(self, word, np.array([t.id for t in self.model.tokenize(written)], self.kind).tobytes())
+        return kept(self, word, array(self.kind, [t.id for t in self.model.tokenize(written)]).tobytes())
 
 
 class Stretches(dict):
@@ -55,7 +56,7 @@ class Stretches(dict):
         if stretch.isalpha():
             found = self.words[text]
         elif any(s in stretch for s in self.special):
-            found = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.words.kind).tobytes()
+            found = array(self.words.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
         else:
             found = b"".join(map(self.words.__getitem__, WORD.findall(text)))
         return kept(self, stretch, found)
@@ -79,7 +80,7 @@ class DocumentEncoder:
     little memory.
     """
 
-    def __init__(self, stored: str, kind: np.dtype) -> None:
+    def __init__(self, stored: str, kind: str) -> None:
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(stored)
@@ -94,8 +95,8 @@ class DocumentEncoder:
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], stored: str, end_id: int, kind: str) -> Iterator[pa.RecordBatch]:
-    encoder, number = DocumentEncoder(stored, np.dtype(kind)), np.dtype(kind)
-    end, part, start = np.array([end_id], number).tobytes(), TaskContext.get().partitionId(), 0
+    encoder, number = DocumentEncoder(stored, kind), array(kind)
+    end, part, start = array(kind, [end_id]).tobytes(), TaskContext.get().partitionId(), 0
     ids, ends, names, unnamed = bytearray(), [], [], 0
 
     def block() -> pa.RecordBatch:
@@ -145,7 +146,7 @@ def write_token_files(
     # The last column lets rows that share an id spread over several tasks.
     order = ["id", F.xxhash64("text"), "at"]
     lined = rows.withColumn("at", F.monotonically_increasing_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    encode = partial(_blocks, stored=stored, end_id=end_id, kind="<u2" if largest < 1 << 16 else "<u4")
+    encode = partial(_blocks, stored=stored, end_id=end_id, kind="H" if largest < 1 << 16 else "I")
     lined.select("id", "text").mapInArrow(encode, SCHEMA).write.parquet(path)
 
 
