@@ -11,7 +11,6 @@ from math import ceil, log
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,13 +146,10 @@ def fingerprints_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _marked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    place = TaskContext.get().partitionId() << 40
     for batch in batches:
         spots = [fingerprint(t.as_py() or "").tobytes() for t in batch.column("text")]
         marks = np.fromiter(map(xxhash.xxh64_intdigest, spots), np.uint64, len(spots)).view(np.int64)
-        places = np.arange(place, place + len(spots))
-        place += len(spots)
-        yield pa.record_batch([batch.column("id"), pa.array(places), pa.array(marks), pa.array(spots, pa.binary())], ["id", "place", "mark", "spots"])
+        yield pa.record_batch([batch.column("id"), pa.array(marks), pa.array(spots, pa.binary())], ["id", "mark", "spots"])
 
 
 def _per_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,14 +161,14 @@ def _per_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch([pa.array(used), pa.array(counts[used])], ["cell", "n"])
 
 
-def _cell_counts(distinct: DataFrame) -> np.ndarray:
+def _cell_counts(marked: DataFrame) -> np.ndarray:
     """How many spots fall into each of a fixed number of cells, over all fingerprints.
 
     Spots that are frequent make their cells full. The counts only set the order in
     which spots are tried, so spots that share a cell cost time but no pair.
     """
     counts = np.zeros(CELLS, np.int64)
-    for cell, n in distinct.mapInArrow(_per_cell, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
+    for cell, n in marked.mapInArrow(_per_cell, "cell long, n long").groupBy("cell").agg(F.sum("n")).collect():
         counts[cell] = n
     return counts
 
@@ -221,19 +217,21 @@ def _alike(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
         yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def _links(pairs: DataFrame, distinct: DataFrame, least: float) -> DataFrame:
+def _links(pairs: DataFrame, marked: DataFrame, least: float) -> DataFrame:
     """The pairs of marks whose fingerprints are alike."""
     a, b = F.col("a.mark"), F.col("b.mark")
     pairs = stored(pairs.select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct(), "pairs")
-    spots = distinct.select("mark", "spots")
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("mark")).distinct()
+    spots = stored(marked.select("mark", "spots").join(nodes, "mark", "left_semi").dropDuplicates(["mark"]), "spots")
     both = pairs.join(spots.toDF("a", "a_spots"), "a").join(spots.toDF("b", "b_spots"), "b")
     return stored(both.mapInArrow(partial(_alike, least=least), "a long, b long"), "links")
 
 
 def _leader_pairs(probes: DataFrame, least: float) -> DataFrame:
-    """Each fingerprint with one leader for each of its very rarest spots."""
-    rarest = probes.where(F.col("full") & (F.col("rank") < LEADERS))
-    leaders = rarest.groupBy("bucket").agg(F.min(F.struct("mark", "size", "parity")).alias("b")).select("bucket", "b.*")
+    """Each fingerprint with two leaders for each of its very rarest spots."""
+    rarest = probes.where(F.col("full") & (F.col("rank") < LEADERS)).select("bucket", "mark", "size", "parity").distinct()
+    row = F.struct("mark", "size", "parity")
+    leaders = rarest.groupBy("bucket").agg(F.array(F.min(row), F.max(row)).alias("both")).select("bucket", F.inline("both"))
     return rarest.alias("a").join(leaders.alias("b"), "bucket").where((F.col("a.mark") != F.col("b.mark")) & _may_be_alike("a", "b", least))
 
 
@@ -244,7 +242,8 @@ def _pairs_between_groups(probes: DataFrame, least: float) -> DataFrame:
     group's members are only compared with those of other groups.
     """
     mixed = probes.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    open_probes = stored(probes.drop("rank").join(stored(mixed.select("bucket"), "buckets"), "bucket"), "probes")
+    shared = probes.drop("rank").join(stored(mixed.select("bucket"), "buckets"), "bucket")
+    open_probes = stored(shared.distinct(), "probes")
     sizes = open_probes.groupBy("bucket", "group").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("bucket").agg(F.max_by("group", F.struct("n", "group")).alias("largest"))
     others = open_probes.join(largest, "bucket").where("group != largest")
@@ -261,7 +260,8 @@ def near_copy_groups(docs: DataFrame, least: float = NEAR, id_col: str = "doc_id
     at least ``least`` (above 0, below 1). Every such pair in the table counts:
     fingerprints are partitioned by length, so that only neighbouring spans can
     hold alike ones, and those of them that share a rare spot are compared.
-    Equal fingerprints are compared once, however many texts have them.
+    Equal fingerprints are compared once, however many texts have them: their rows
+    become one before they are shuffled.
 
     Large groups of near-copies would have pairs by the square of their size. So
     fingerprints are first linked to a leader for each of their rarest spots, and
@@ -273,15 +273,13 @@ def near_copy_groups(docs: DataFrame, least: float = NEAR, id_col: str = "doc_id
     if not 0 < least < 1:
         raise ValueError("least must be above 0 and below 1")
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    marked = stored(rows.mapInArrow(_marked, f"id {rows.schema['id'].dataType.simpleString()}, place long, mark long, spots binary"), "spots")
-    firsts = stored(marked.groupBy("mark").agg(F.min("place").alias("place")).select("place"), "firsts")
-    distinct = marked.join(firsts, "place", "left_semi").select("mark", "spots")
-    find = partial(_probes, least=least, counts=_cell_counts(distinct))
-
-    alone = distinct.withColumn("group", F.col("mark"))
-    led = component_roots(_links(_leader_pairs(alone.mapInArrow(find, PROBES), least), distinct, least))
-    grouped = distinct.join(led, F.col("mark") == F.col("node"), "left").select("mark", "spots", F.coalesce("root", "mark").alias("group"))
-    links = _links(_pairs_between_groups(grouped.mapInArrow(find, PROBES), least), distinct, least)
+    marked = stored(rows.mapInArrow(_marked, f"id {rows.schema['id'].dataType.simpleString()}, mark long, spots binary"), "spots")
+    find = partial(_probes, least=least, counts=_cell_counts(marked))
+
+    alone = marked.select("mark", "spots", F.col("mark").alias("group"))
+    led = component_roots(_links(_leader_pairs(alone.mapInArrow(find, PROBES), least), marked, least))
+    grouped = marked.join(led, F.col("mark") == F.col("node"), "left").select("mark", "spots", F.coalesce("root", "mark").alias("group"))
+    links = _links(_pairs_between_groups(grouped.mapInArrow(find, PROBES), least), marked, least)
     roots = component_roots(links.union(led))
     rooted = marked.select("id", "mark").join(roots, F.col("mark") == F.col("node"), "left").select("id", F.coalesce("root", "mark").alias("root"))
     return rooted.join(rooted.groupBy("root").agg(F.min("id").alias("component")), "root").select("id", "component")
