@@ -1,7 +1,8 @@
-from farelake.plans.ingest import apply_landed_runs
+from farelake.plans.ingest import apply_landed_runs, decoded_responses
 from farelake.schemas import RESPONSES
 from farelake.sources.lake import append_landed, read_bronze, read_manifests
 from farelake.sources.workspace import fresh_dir
+from farelake.streaming import ingest_stream
 from farelake.streaming.ingest_stream import ingest_available
 
 
@@ -60,6 +61,34 @@ def test_stream_with_restart_equals_batch(spark):
     assert _rows(read_bronze(spark, lake_s)) == _rows(read_bronze(spark, lake_b))
 
 
+def test_each_response_is_decoded_once(spark, monkeypatch):
+    landing, checkpoint = fresh_dir(spark, "landing"), fresh_dir(spark, "checkpoint")
+    lake, manifests = fresh_dir(spark, "lake"), fresh_dir(spark, "manifests")
+    decoded = []
+
+    def noted(responses):
+        decoded.extend(r[0] for r in responses.select("response_id").collect())
+        return decoded_responses(responses)
+
+    monkeypatch.setattr(ingest_stream, "decoded_responses", noted)
+    # The two runs of one day arrive one after the other.
+    for first, last in ((1, 9), (10, 19)):
+        wave = [r for r in RESPONSES_ROWS if first <= r[0] <= last]
+        append_landed(spark.createDataFrame(wave, RESPONSES), landing)
+        ingest_available(spark, landing, lake, manifests, checkpoint)
+    assert sorted(decoded) == [1, 2, 10, 11]
+    assert read_bronze(spark, lake).count() == 2
+
+
+def test_a_replayed_batch_changes_nothing(spark):
+    lake, manifests, kept = (fresh_dir(spark, n) for n in ("lake", "manifests", "decoded"))
+    handle = ingest_stream.ingest_batch(spark, lake, manifests, kept)
+    parts = [spark.createDataFrame([r], RESPONSES) for r in RESPONSES_ROWS if r[0] in (20, 21)]
+    for number in (0, 1, 1, 0):
+        handle(parts[number], number)
+    assert read_bronze(spark, lake).count() == 4
+
+
 def test_touched_day_reread_prunes_the_landing_folder(spark):
     import io
     from contextlib import redirect_stdout
