@@ -7,7 +7,7 @@ currency).
 Plan notes: the page query is a ``row_number`` window with an upper bound,
 which Catalyst runs as a ``WindowGroupLimit`` on both sides of the shuffle,
 so a route holding a third of all rows still ships at most ``page * limit``
-rows per map task. The cheapest-ticket pick is a ``min_by`` aggregate,
+rows per map task. Deep pages first find the prices that hold their ranks. The cheapest-ticket pick is a ``min_by`` aggregate,
 combined map-side before the shuffle.
 """
 
@@ -15,16 +15,48 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
+from farelake.operators.sizing import broadcast_if_small
 from farelake.operators.staging import with_staging
+from farelake.sources.workspace import cut_lineage
 
 ROUTE_CURRENCY = ["origin", "destination", "currency"]
+#: Up to this rank Spark drops higher ones before the shuffle.
+DEEP_RANK = 1000
+
+
+def _cheapest_first(groups: list[str]) -> WindowSpec:
+    order = [F.col(c).asc_nulls_last() for c in ("price", "depart_date", "found_at", "stops")]
+    return Window.partitionBy(*groups).orderBy(*order)
 
 
 def _ts(text: str) -> Column:
     return F.lit(text.replace("T", " ")).cast("timestamp_ntz")
 
 
+def _deep_ranks(cand: DataFrame, lo: int, hi: int) -> DataFrame:
+    """Ranks ``lo`` to ``hi`` of each route and currency, however far down they are.
+
+    Counts per whole price tell which prices hold these ranks. Only their rows
+    are sorted, each price on its own, so a busy route is shared by many tasks.
+    """
+    step = [*ROUTE_CURRENCY, "_step"]
+    cand = cut_lineage(cand.withColumn("_step", F.rint("price")))
+    below = Window.partitionBy(*ROUTE_CURRENCY).orderBy(F.col("_step").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    counts = cand.groupBy(*step).agg(F.count("*").alias("_n"))
+    steps = (
+        counts.withColumn("_below", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+        .filter((F.col("_below") < hi) & (F.col("_below") + F.col("_n") >= lo))
+        .select(*(F.col(c).alias(f"{c}_of") for c in step), "_below")
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"{c}_of")) for c in step]
+    rank = F.row_number().over(_cheapest_first(step)) + F.col("_below")
+    return cand.join(broadcast_if_small(steps), same).withColumn("rank_in_route", rank.cast("int")).filter(
+        F.col("rank_in_route").between(lo, hi)
+    ).select(*ROUTE_CURRENCY, "rank_in_route", "price", "depart_date", "found_at", "stops")
+
+
 def latest_prices_page(
     staging: DataFrame,
     as_of: str,
@@ -47,14 +79,11 @@ def latest_prices_page(
     cand = staging.filter((F.col("found_at") > start) & (F.col("found_at") <= end))
     if one_way:
         cand = cand.filter(F.col("return_date").isNull())
-    w = Window.partitionBy(*ROUTE_CURRENCY).orderBy(
-        F.col("price").asc_nulls_last(),
-        F.col("depart_date").asc_nulls_last(),
-        F.col("found_at").asc_nulls_last(),
-        F.col("stops").asc_nulls_last(),
-    )
-    ranked = cand.withColumn("rank_in_route", F.row_number().over(w))
+    w = _cheapest_first(ROUTE_CURRENCY)
     lo, hi = (page - 1) * limit + 1, page * limit
+    if hi > DEEP_RANK:
+        return _deep_ranks(cand.select(*ROUTE_CURRENCY, "price", "depart_date", "found_at", "stops"), lo, hi)
+    ranked = cand.withColumn("rank_in_route", F.row_number().over(w))
     return ranked.filter((F.col("rank_in_route") <= hi) & (F.col("rank_in_route") >= lo)).select(
         *ROUTE_CURRENCY, "rank_in_route", "price", "depart_date", "found_at", "stops"
     )

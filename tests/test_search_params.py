@@ -49,3 +49,14 @@ def test_cheapest_ticket_filters(staged):
 def test_month_matrix_counts(staged):
     rows = search.month_matrix(staged, "2026-10").collect()
     assert len(rows) == 7 and all(r["observations"] == 1 for r in rows)
+
+
+def test_deep_pages_hold_the_same_rows(spark, monkeypatch):
+    # Made-up fares with ties, missing prices and an unknown destination.
+    rows = [("JFK", "LHR" if i % 3 else None, None if i % 17 == 0 else float(i * 7 % 40) / 4, "usd", f"2026-10-{i % 28 + 1:02}", None,
+             i % 3, f"2026-08-30T10:{i % 60:02}:00", None, "{}", "2026-08-31T15:00:00+00:00", "2026-08-31") for i in range(300)]
+    staged = stage_observations(spark.createDataFrame(rows, BRONZE), keep_raw_json=False)
+    pages = lambda: [sorted(map(str, search.latest_prices_page(staged, "2026-08-31 15:00:00", limit=40, page=n).collect())) for n in (1, 3, 5, 9)]
+    plain = pages()
+    monkeypatch.setattr(search, "DEEP_RANK", 0)
+    assert pages() == plain and plain[2] and not plain[3]
