@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelake.functions.columns import parse_date, shift_days
-from farelake.operators.sizing import broadcast_if_small
+from farelake.operators.sizing import broadcast_if_small, join_shared
 from farelake.sources.workspace import cut_lineage
 
 # Positioning hubs the single-route comparison considers by default.
@@ -211,6 +211,9 @@ def cheapest_multi_hop_fares(bronze: DataFrame, hubs: DataFrame, max_overnight:
     second hub, start day, current day) only the two cheapest first hubs
     are kept, which is enough because the final leg can exclude at most one
     of them (the one equal to the destination).
+
+    Where very many legs meet at one hub on one day, they are shared out over
+    several tasks by their origin.
     """
     fares = cut_lineage(_sane_leg_fares(bronze))
     hub_set = broadcast_if_small(hub_codes(hubs))
@@ -231,7 +234,7 @@ def cheapest_multi_hop_fares(bronze: DataFrame, hubs: DataFrame, max_overnight:
 
     step1 = _offsets(into_hub, "day", max_overnight, "e").drop("_k")
     two = (
-        step1.join(from_hub.withColumnRenamed("h", "h1"), ["h1", "e"])
+        join_shared(step1, from_hub.withColumnRenamed("h", "h1"), ["h1", "e"], ["origin"])
         .filter(F.col("to") != F.col("origin"))
         .select(
             "origin",
@@ -247,7 +250,7 @@ def cheapest_multi_hop_fares(bronze: DataFrame, hubs: DataFrame, max_overnight:
         F.col("h").alias("h1"), F.col("to").alias("h2"), F.col("e"), F.col("f")
     )
     mid = (
-        step1.join(hub_to_hub, ["h1", "e"])
+        join_shared(step1, hub_to_hub, ["h1", "e"], ["origin"])
         .filter(F.col("h2") != F.col("origin"))
         .select(
             "origin", "h1", "h2", "day", F.col("e").alias("e2"),
@@ -257,7 +260,7 @@ def cheapest_multi_hop_fares(bronze: DataFrame, hubs: DataFrame, max_overnight:
     top2 = _two_cheapest(mid)
     step2 = _offsets(top2, "e2", max_overnight, "e").drop("_k")
     three = (
-        step2.join(from_hub.withColumnRenamed("h", "h2"), ["h2", "e"])
+        join_shared(step2, from_hub.withColumnRenamed("h", "h2"), ["h2", "e"], ["origin"])
         .filter(
             (F.col("to") != F.col("origin")) & (F.col("to") != F.col("h1")) & (F.col("to") != F.col("h2"))
         )

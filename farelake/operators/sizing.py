@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelake.sources.workspace import cut_lineage
+
 # Largest row count we are willing to ship to every executor.
 BROADCAST_ROW_LIMIT = 100_000
 
@@ -19,6 +21,25 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return F.broadcast(df) if n <= max_rows else df
 
 
+#: Rows of a join's left side that may meet one key's right side in a single task.
+ROWS_PER_SHARE = 1_000
+
+
+def join_shared(left: DataFrame, right: DataFrame, keys: list[str], spread_by: list[str], rows_per_share: int = ROWS_PER_SHARE) -> DataFrame:
+    """Inner join in which the rows of a frequent key are shared out over several tasks.
+
+    The left rows of such a key are split by a hash of ``spread_by``, and its
+    right rows are repeated for each share. Other keys are joined as they are, and
+    the result is that of a plain join.
+    """
+    counts = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_share).cast("int").alias("_shares"))
+    frequent = broadcast_if_small(cut_lineage(counts.filter("_shares > 1")))
+    shares = F.coalesce("_shares", F.lit(1))
+    split = left.join(frequent, keys, "left").withColumn("_share", F.pmod(F.xxhash64(*spread_by), shares).cast("int"))
+    repeated = right.join(frequent, keys, "left").withColumn("_share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return split.drop("_shares").join(repeated.drop("_shares"), [*keys, "_share"]).drop("_share")
+
+
 def global_row_number(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
     """Add a gap-free 1-based ``_pos`` following ``order`` without a single-task window.
 
@@ -36,8 +57,6 @@ def global_row_number(df: DataFrame, order: list[Column], partitions: int | None
         .withColumn("_part", F.shiftright("_mid", 33))
         .withColumn("_local", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1)))
     )
-    from farelake.sources.workspace import cut_lineage
-
     ranged = cut_lineage(ranged)
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select(
