@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from farelake.operators.marts import route_daily_summary
 from farelake.operators.staging import stage_observations, stage_typed, type_observations
+from farelake.plans.check_log import check_changed_days, forget_days
 from farelake.schemas import BRONZE, DEDUP_KEY, STAGING, STAGING_COLUMNS
 from farelake.sources.lake import gathered, read_bronze, read_if_written
 from farelake.sources.workspace import cut_lineage
@@ -92,6 +93,7 @@ def _write_partitions(df: DataFrame, root: str, column: str, values: list[str],
     ``df`` must already be materialised when it was read from ``root``.
     """
     spark = df.sparkSession
+    forget_days(spark, root, values)
     present = {str(r[0]) for r in df.select(column).distinct().collect()}
     if present:
         (
@@ -130,6 +132,7 @@ def merge_pull_day(spark: SparkSession, root: str, day_rows: DataFrame, pull_dat
     found = _found_days(batch)
     near = _found_near(table, found)
 
+    forget_days(spark, root, [pull_date])
     inserts = _keys_match(batch, near.filter(F.col(STAGING_PARTITION) <= day), "left_anti")
     gathered(inserts.select(*STAGING_COLUMNS), STAGING_PARTITION).write.mode("append").partitionBy(STAGING_PARTITION).parquet(root)
 
@@ -365,9 +368,9 @@ def incremental_daily_refresh(
 
     Staging, the fact table and the daily summary are persisted, all
     partitioned by first-seen pull day. Only the first-seen days the landed
-    runs can change are recomputed; the six staging checks then run over the
-    persisted staging table (a scan, no re-typing or dedup shuffle), and
-    only if they pass are the same partitions of both marts replaced.
+    runs can change are recomputed and checked; results of the other days are
+    kept beside the tables. Only if all six staging checks pass are the same
+    partitions of both marts replaced.
 
     Before the lake changes, the landed days and their old rows are added to a
     list of pending work beside the marts. It is emptied once the marts are
@@ -375,7 +378,7 @@ def incremental_daily_refresh(
     stopped, are refreshed by the next run that passes.
     Returns ``(report, recomputed_days)``.
     """
-    from farelake.operators.quality import fact_checks, run_checks, staging_checks, summary_checks
+    from farelake.operators.quality import fact_checks, staging_checks, summary_checks
     from farelake.plans.build import FACT_TABLE, REPORT_SCHEMA, SUMMARY_TABLE, _status
     from farelake.plans.ingest import apply_landed_runs
 
@@ -387,18 +390,15 @@ def incremental_daily_refresh(
     refresh_staging_days(lake_now, staging_root, days)
 
     staging = read_staging_table(spark, staging_root)
-    gate = {r["check_name"]: r["failures"] for r in run_checks(staging, staging_checks()).collect()}
+    gate = check_changed_days(staging, staging_root, STAGING_PARTITION, staging_checks())
     rows = [("staging", c.name, gate[c.name], _status(gate[c.name])) for c in staging_checks()]
     checks = [(FACT_TABLE, c) for c in fact_checks()] + [(SUMMARY_TABLE, c) for c in summary_checks()]
     if all(v == 0 for v in gate.values()):
         refresh_mart_days(staging, marts_root, days)
         results = {}
-        for table in (FACT_TABLE, SUMMARY_TABLE):
-            marts = spark.read.parquet(f"{marts_root}/{table}")
-            results.update(
-                {r["check_name"]: r["failures"]
-                 for r in run_checks(marts, [c for t, c in checks if t == table]).collect()}
-            )
+        for table, day in ((FACT_TABLE, STAGING_PARTITION), (SUMMARY_TABLE, SUMMARY_PARTITION)):
+            root = f"{marts_root}/{table}"
+            results |= check_changed_days(spark.read.parquet(root), root, day, [c for t, c in checks if t == table])
         rows += [("mart", c.name, results[c.name], _status(results[c.name])) for _, c in checks]
     else:
         rows += [("mart", c.name, None, "skipped") for _, c in checks]
