@@ -2,51 +2,56 @@
 
 from __future__ import annotations
 
+import json
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Only what the JSON standard allows.
-STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+'
-#: A field name up to its colon, or the two quotes of any other text.
-_NAME_OR_TEXT = rf'({_TEXT}"\s*+:)|("){_TEXT[1:]}(")'
+FIELD_TYPES = "array<struct<field:string,json_type:string>>"
+JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
+INVALID = ((None,), (None,))
 
 
-def _members(raw_json: Column) -> Column:
-    """The top-level members of a text that is one whole JSON object, else NULL.
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
 
-    Read as the first of two elements, a text that goes on after its object does not fit.
-    """
-    pair = F.from_json(F.concat(F.lit("["), raw_json, F.lit("\n,{}]")), "array<map<string,string>>", STRICT)
-    return F.when((F.size(pair) == 2) & (F.size(pair[1]) == 0), pair[0])
+
+#: Takes only what the JSON standard allows, and numbers of any length.
+DECODER = json.JSONDecoder(parse_int=float, parse_constant=_refuse)
+
+
+def _shape(raw_json: bytes | None) -> tuple[tuple, tuple]:
+    """The field names of a record and the Python types of their values."""
+    try:
+        record = DECODER.decode((raw_json or b"").decode(errors="replace"))
+    except (ValueError, RecursionError):
+        return INVALID
+    return (tuple(record), tuple(map(type, record.values()))) if type(record) is dict else INVALID
+
+
+def _listed(names: tuple, types: tuple) -> list[dict[str, str | None]]:
+    """A shape as it is reported; half a surrogate pair in a name becomes a question mark."""
+    return [
+        {"field": None if n is None else n.encode(errors="replace").decode(), "json_type": JSON_TYPES.get(t, "invalid")}
+        for n, t in zip(names, types, strict=True)
+    ]
+
+
+def _field_types(raw_json: pa.Array) -> pa.Array:
+    shapes: dict[tuple[tuple, tuple], int] = {}
+    at = [shapes.setdefault(_shape(text), len(shapes)) for text in raw_json.cast(pa.binary()).to_pylist()]
+    kind = pa.list_(pa.struct([("field", pa.string()), ("json_type", pa.string())]))
+    return pa.array([_listed(*shape) for shape in shapes], kind).take(pa.array(at, pa.int32()))
 
 
 def field_types(raw_json: str = "raw_json") -> Column:
     """``(field, json_type)`` of each top-level field of a raw record, each name once.
 
     A text that is not a JSON object gives one NULL field of type ``invalid``.
-    Values are read as text, in which a quoted number looks like a number. So types are
-    told from a copy of the record whose text values are empty: no other value is.
+    Each record is decoded once, and records of one shape share one list.
     """
-    emptied = _members(F.regexp_replace(raw_json, _NAME_OR_TEXT, "$1$2$3"))
-    names, values = F.map_keys(emptied), F.map_values(emptied)
-
-    def typed(name: Column, value: Column) -> Column:
-        start = F.substring(value, 1, 1)
-        kind = (
-            F.when(value.isNull(), "null").when(value == "", "string").when(start == "{", "object")
-            .when(start == "[", "array").when(value.isin("true", "false"), "boolean").otherwise("number")
-        )
-        return F.struct(name.alias("field"), kind.alias("json_type"))
-
-    once = F.filter(
-        F.zip_with(names, F.sequence(F.lit(1), F.size(names)), lambda name, at: F.struct(name.alias("name"), at.alias("at"))),
-        lambda x: F.array_position(names, x["name"]) == x["at"],
-    )
-    found = F.when(F.size(names) == 0, F.array().cast("array<struct<field:string,json_type:string>>")).otherwise(
-        F.transform(once, lambda x: typed(x["name"], F.get(values, x["at"] - 1))))
-    invalid = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("invalid").alias("json_type")))
-    return F.when(_members(F.col(raw_json)).isNotNull(), found).otherwise(invalid)
+    return F.arrow_udf(_field_types, FIELD_TYPES)(F.col(raw_json))
 
 
 def record_format_drift(bronze: DataFrame) -> DataFrame:
@@ -55,7 +60,8 @@ def record_format_drift(bronze: DataFrame) -> DataFrame:
     Field names come from the records alone, so a new one shows up by itself.
     Counts are first taken per pull day, which leaves few rows for the rest.
     """
-    seen = bronze.select("pull_date", F.explode(field_types()).alias("f")).select("f.*", "pull_date")
+    # A plain explode would first filter on its input, for which Spark decodes every record a second time.
+    seen = bronze.select("pull_date", F.explode_outer(field_types()).alias("f")).select("f.*", "pull_date").where("json_type IS NOT NULL")
     daily = seen.groupBy("field", "json_type", "pull_date").agg(F.count("*").alias("n"))
     return daily.groupBy("field", "json_type").agg(
         F.sum("n").alias("records"), F.count("pull_date").alias("pull_days"),

@@ -26,6 +26,18 @@ def test_fields_are_typed_as_written(spark):
     assert got == RECORDS
 
 
+def test_each_record_is_decoded_once(spark):
+    rows = spark.createDataFrame([("2026-05-01", r) for r in RECORDS], "pull_date string, raw_json string")
+    plan = record_format.record_format_drift(rows)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("ArrowEvalPython") + plan.count("from_json") == 1
+
+
+def test_damaged_characters_do_not_stop_the_job(spark):
+    # Made up: a byte that is not UTF-8, and half of a surrogate pair.
+    rows = spark.createDataFrame([(bytearray(b'{"\xff": 1}'),), (bytearray(rb'{"\ud800": 1}'),)], "raw binary").select(F.col("raw").cast("string").alias("raw_json"))
+    assert [r["f"][0]["field"] for r in rows.select(record_format.field_types().alias("f")).collect()] == ["\ufffd", "?"]
+
+
 def test_very_long_texts_are_read(spark):
     rows = spark.range(1).select(F.concat(F.lit('{"a": "'), F.repeat(F.lit(r"x\n"), 500_000), F.lit('"}')).alias("raw_json"))
     assert rows.select(F.explode(record_format.field_types()).alias("f")).select("f.*").collect() == [("a", "string")]
