@@ -6,7 +6,8 @@ import os
 import re
 from array import array
 from collections.abc import Iterator
-from functools import partial
+from functools import lru_cache, partial
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -23,53 +24,30 @@ from farelake.sources.workspace import fresh_dir
 END_ID = 2
 #: A block is closed at so many ids or documents; one longer document still has a block of its own.
 BLOCK_IDS, BLOCK_DOCUMENTS = 1 << 20, 1 << 16
-MOST_KEPT = 800_000
-DOUBLE_SPACE = re.compile(r"\s ")
+#: Stretches whose ids a Python worker keeps, about 200 bytes each.
+MOST_KEPT = 600_000
+DOUBLE_SPACE = re.compile(r" (?<=\s )")
 GAP = re.compile(r"(?<=\S)(?=[ \t\n\r])")
 #: One row per block. ``start`` counts the ids before it in the same ``part``; parts follow each other.
 SCHEMA = "part int, start long, tokens long, unnamed int, id_bytes int, ids binary, ends binary, names binary"
 
 
-class Words(dict):
-    """Packed ids of single words, each merged once by the tokenizer's model."""
-
-    def __init__(self, model, kind: str) -> None:
-        super().__init__()
-        self.model, self.kind = model, kind
-        self.letters = {byte: letter for letter, byte in byte_letters().items()}
-
-    def __missing__(self, word: str) -> bytes:
-        written = word.encode().decode("latin-1").translate(self.letters)
-        return kept(self, word, array(self.kind, [t.id for t in self.model.tokenize(written)]).tobytes())
-
-
 class Stretches(dict):
     """Packed ids of stretches between spaces, ``lead`` being what stands before each."""
 
-    def __init__(self, words: Words, tokenizer, lead: str) -> None:
+    def __init__(self, encoder: DocumentEncoder, lead: str) -> None:
         super().__init__()
-        self.words, self.tokenizer, self.lead = words, tokenizer, lead
-        self.special = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
+        self.encoder, self.lead = encoder, lead
 
     def __missing__(self, stretch: str) -> bytes:
-        text = self.lead + stretch
         if stretch.isalpha():
-            found = self.words[text]
-        elif any(s in stretch for s in self.special):
-            found = array(self.words.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            found = self.encoder.merged(self.lead + stretch)
         else:
-            found = b"".join(map(self.words.__getitem__, WORD.findall(text)))
-        return kept(self, stretch, found)
-
-
-def kept(cache: dict, key: str, value: bytes) -> bytes:
-    """``value``, which the cache keeps unless it is long or the cache is full.
-
-    Common words come early, so a full cache has them, and what comes later is mostly rare.
-    """
-    if len(cache) < MOST_KEPT and len(key) < 64:
-        cache[key] = value
-    return value
+            found = self.encoder.cut(self.lead, stretch)
+        # Common stretches come early, so a full cache has them, and what comes later is mostly rare.
+        if len(self) < MOST_KEPT and len(stretch) < 64:
+            self[stretch] = found
+        return found
 
 
 class DocumentEncoder:
@@ -83,9 +61,32 @@ class DocumentEncoder:
     def __init__(self, stored: str, kind: str) -> None:
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(stored)
-        words = Words(tokenizer.model, kind)
-        self.bare, self.spaced = Stretches(words, tokenizer, ""), Stretches(words, tokenizer, " ")
+        self.tokenizer, self.kind = Tokenizer.from_str(stored), kind
+        self.model = self.tokenizer.model
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.letters = {byte: letter for letter, byte in byte_letters().items()}
+        self.bare, self.spaced = Stretches(self, ""), Stretches(self, " ")
+
+    def merged(self, word: str) -> bytes:
+        """Packed ids of a single word, merged by the tokenizer's model."""
+        if word.isascii() and word.isprintable():
+            written = word.replace(" ", self.letters[32])
+        else:
+            written = word.encode().decode("latin-1").translate(self.letters)
+        return array(self.kind, [t.id for t in self.model.tokenize(written)]).tobytes()
+
+    def cut(self, lead: str, stretch: str) -> bytes:
+        """Packed ids of a stretch that may hold several words, each of which is looked up by itself."""
+        text = lead + stretch
+        for special in self.special:
+            if special in text:
+                return array(self.kind, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if stretch[-1:] in punctuation and stretch[:-1].isalpha():
+            return (self.spaced if lead else self.bare)[stretch[:-1]] + self.bare[stretch[-1]]
+        words = WORD.findall(text)
+        if len(words) == 1:
+            return self.merged(text)
+        return b"".join([self.spaced[w[1:]] if w[0] == " " else self.bare[w] for w in words])
 
     def encode(self, text: str) -> bytes:
         if DOUBLE_SPACE.search(text):
@@ -94,8 +95,14 @@ class DocumentEncoder:
         return self.bare[first] + b"".join(map(self.spaced.__getitem__, rest))
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(stored: str, kind: str) -> DocumentEncoder:
+    """One encoder for all tasks that a Python worker runs, so that later ones find the words of earlier ones."""
+    return DocumentEncoder(stored, kind)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], stored: str, end_id: int, kind: str) -> Iterator[pa.RecordBatch]:
-    encoder, number = DocumentEncoder(stored, kind), array(kind)
+    encoder, number = shared_encoder(stored, kind), array(kind)
     end, part, start = array(kind, [end_id]).tobytes(), TaskContext.get().partitionId(), 0
     ids, ends, names, unnamed = bytearray(), [], [], 0
 

@@ -59,6 +59,17 @@ def test_stored_documents_lie_one_after_the_other(spark, small_dir):
         start += len(ids)
 
 
+@pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder")
+def test_later_tasks_find_the_words_of_earlier_ones(monkeypatch):
+    with open(os.path.join(FOLDER, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        stored = file.read()
+    text = "The words, the 12 words and theirs."
+    first = token_files.shared_encoder(stored, "H").encode(text)
+    later = token_files.shared_encoder(stored, "H")
+    monkeypatch.setattr(later, "model", None)
+    assert later.encode(text) == first
+
+
 @pytest.mark.skipif(not FOLDER, reason="TOKENIZER_DIR names no folder")
 def test_an_empty_table_gives_no_documents(spark, tmp_path):
     path = str(tmp_path / "none")
