@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,27 +18,44 @@ from farelake.llm.common import beside_any_columns, documents, in_small_batches
 from farelake.llm.merges import MergeRules
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Where a space follows something else. No piece spans such a gap.
 GAP = re.compile(f"(?<=[^{SPACE}]){SPACE}")
 #: Characters of a long text that are encoded together. Words of up to a 128th of that are merged step by step.
 CHUNK = 1 << 14
-#: Words whose ids an encoder keeps while its task runs, and the longest of them.
-MOST_KEPT, LONGEST_KEPT = 500_000, 64
+#: Words whose ids an encoder keeps while its task runs, about 200 bytes each, and the longest of them.
+MOST_KEPT, LONGEST_KEPT = 200_000, 64
 #: A place between pieces: where the piece that reaches or spans a cut starts and what it is.
 Crossing = tuple[int, str | None]
 
 
 @dataclass(frozen=True)
 class PieceVocabulary:
-    """Ids of all pieces, the rank at which each is merged, and the bytes each id stands for."""
+    """Ids of all pieces, the rank at which each is merged, the bytes each id stands for, and what cuts a text into words."""
 
     ids: dict[str, int]
     ranks: dict[str, float]
+    words: re.Pattern[str]
     bytes_of: tuple[bytes, ...]
     byte_ids: tuple[int, ...]
 
 
+def word_pattern(pieces: Iterable[str]) -> re.Pattern[str]:
+    """Matches the words of a text: the smallest stretches that no piece reaches beyond.
+
+    Characters that share a piece are in one group, so a word is a run of one group's
+    characters with the spaces before it. Words without the marks around them are fewer.
+    """
+    groups: dict[str, set[str]] = {}
+    for piece in pieces:
+        if len(letters := piece.lstrip(SPACE)) > 1:
+            known = [groups.setdefault(c, {c}) for c in letters]
+            if any(k is not known[0] for k in known):
+                joined = set().union(*known)
+                groups.update(dict.fromkeys(joined, joined))
+    runs = sorted({"".join(sorted(g)) for g in groups.values()}, key=len, reverse=True)
+    return re.compile(f"{SPACE}*(?:{'|'.join([*(f'[{re.escape(r)}]+' for r in runs), f'[^{SPACE}]'])})|{SPACE}+")
+
+
 def read_vocabulary(path: str) -> PieceVocabulary:
     """Read a SentencePiece model file whose pieces are merged by score and fall back to bytes."""
     from sentencepiece import SentencePieceProcessor
@@ -55,7 +72,7 @@ def read_vocabulary(path: str) -> PieceVocabulary:
         else:
             ids[piece], ranks[piece] = i, -model.get_score(i)
             out.append(piece.replace(SPACE, " ").encode())
-    return PieceVocabulary(ids, ranks, tuple(out), tuple(single))
+    return PieceVocabulary(ids, ranks, word_pattern(ids), tuple(out), tuple(single))
 
 
 class PieceEncoder(dict):
@@ -91,8 +108,8 @@ class PieceEncoder(dict):
         return np.frombuffer(self._chunked(text) if len(text) > CHUNK else self._words(text), np.int32)
 
     def _words(self, text: str) -> bytes:
-        """Packed ids of whole words. No piece spans the gap before a space, so they are encoded one by one."""
-        return b"".join(map(self.__getitem__, WORD.findall(text)))
+        """Packed ids of whole words. No piece spans two of them, so they are encoded one by one."""
+        return b"".join(map(self.__getitem__, self.vocabulary.words.findall(text)))
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that the ids stand for, without the space put before it."""
@@ -229,15 +246,13 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return reduce(np.maximum, (left[:, k, None] + right[None, k] for k in range(len(right))))
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary, at: int) -> Iterator[pa.RecordBatch]:
     encoder = PieceEncoder(vocabulary)
     for batch in in_small_batches(batches):
-        at = batch.schema.get_field_index("_text")
         ids = [encoder.encode(t.as_py() or "") for t in batch.column(at)]
-        rest = [k for k in range(batch.num_columns) if k != at]
         ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
         packed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *ids])))
-        yield pa.record_batch([*(batch.column(k) for k in rest), packed], [*(batch.schema.names[k] for k in rest), "_pieces"])
+        yield batch.append_column("_pieces", packed)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: PieceVocabulary) -> Iterator[pa.RecordBatch]:
@@ -255,7 +270,10 @@ def _fields(df: DataFrame, without: str = "") -> str:
 @beside_any_columns
 def encode_pieces(docs: DataFrame, vocabulary: PieceVocabulary, text_col: str = "text") -> DataFrame:
     """``docs`` with ``_pieces``, the ids of each whole text. Null and empty texts have none."""
-    return docs.withColumn("_text", F.col(text_col)).mapInArrow(partial(_encode, vocabulary=vocabulary), f"{_fields(docs)}, _pieces array<int>")
+    if text_col not in docs.columns:  # a field of a struct, or a name in other letter case
+        return encode_pieces(docs.withColumn("_text", F.col(text_col)), vocabulary, "_text").drop("_text")
+    encode = partial(_encode, vocabulary=vocabulary, at=docs.columns.index(text_col))
+    return docs.mapInArrow(encode, f"{_fields(docs)}, _pieces array<int>")
 
 
 def decode_pieces(encoded: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:

@@ -41,6 +41,32 @@ def test_pieces_equal_the_library_and_decode_to_the_text(monkeypatch, chunk):
         assert encoder.decode(ids) == text.replace("▁", " ")
 
 
+def test_words_end_where_no_piece_reaches_further():
+    path = os.path.join(FOLDER, "piece_bpe_32k.model")
+    encoder, library = pieces.PieceEncoder(pieces.read_vocabulary(path)), SentencePieceProcessor(model_file=path)
+    rng, parts = random.Random(5), [*encoder.vocabulary.ids, "²", ".", "\n"]
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12))).replace("▁", " ")
+        assert encoder.encode(text).tolist() == library.encode(text), text
+
+
+def test_an_encoder_keeps_a_word_once_whatever_marks_surround_it():
+    encoder = pieces.PieceEncoder(pieces.read_vocabulary(os.path.join(FOLDER, "piece_bpe_32k.model")))
+    marks, words = [".", ",", ";", "!", "?", ")", "\n", ".\n"], ["boat", "harbour", "stone", "grey", "left"]
+    for mark in marks:
+        encoder.encode(" ".join(f"{w}{mark}" for w in words))
+    assert len(encoder) <= len(words) + len(marks)
+
+
+def test_texts_are_found_by_any_column_expression_and_handed_over_once(spark):
+    vocabulary = pieces.read_vocabulary(os.path.join(FOLDER, "piece_bpe_32k.model"))
+    docs = spark.createDataFrame([("the boat", ("the grey boat",))], "text string, page struct<text: string>")
+    found = {name: pieces.encode_pieces(docs, vocabulary, name) for name in ("text", "TEXT", "page.text")}
+    assert all(df.columns == ["text", "page", "_pieces"] for df in found.values())
+    assert [len(df.first()["_pieces"]) for df in found.values()] == [2, 2, 3]
+    assert "_text" not in found["text"]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_long_text_of_short_words_is_cut_into_chunks(monkeypatch):
     path = os.path.join(FOLDER, "piece_bpe_32k.model")
     encoder, library = pieces.PieceEncoder(pieces.read_vocabulary(path)), SentencePieceProcessor(model_file=path)
