@@ -2,11 +2,12 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from pyspark.sql import functions as F
 
 from farelake.llm.nearest import top_matches
-from farelake.llm.quality import held_out, score_documents, train
+from farelake.llm.quality import _score, held_out, score_documents, train
 from farelake.llm.spots import edited, fingerprint, fingerprints_and_edits, likeness, near_copy_groups
 
 
@@ -54,6 +55,17 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert score_documents(docs, train(docs, labels.limit(0))).where("_score between 0 and 1").count() == 402
 
 
+def test_only_some_texts_of_a_batch_are_held_while_they_are_scored():
+    class Counting:
+        def scores(self, texts):
+            held.append(len(texts))
+            return np.zeros(len(texts))
+
+    held, batch = [], pa.record_batch({"n": range(2500), "_text": [b"the boat"] * 2500})
+    scored = pa.Table.from_batches(_score(iter([batch]), Counting()))
+    assert max(held) <= 1000 and scored["n"].to_pylist() == list(range(2500)) and scored.column_names == ["n", "_score"]
+
+
 def test_an_id_with_many_rows_is_learnt_from_once(spark):
     rng = random.Random(10)
     # Made-up texts: plain sentences are good, those full of marks are not.
